@@ -1,0 +1,22 @@
+"""Join helpers: broadcast only what has been measured to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped to every executor.  Beyond it
+# the join stays a shuffle join, which adaptive execution may still turn into
+# a broadcast once it has seen the real size, and whose skewed partitions it
+# splits.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+
+    The row count of a Parquet dimension comes from file footers, so the
+    check costs a metadata read, not a scan.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
