@@ -20,3 +20,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def broadcast_small(frames: dict[str, DataFrame],
+                    max_rows: int = BROADCAST_ROW_LIMIT) -> dict[str, DataFrame]:
+    """Size-check several tables with one job and mark the small ones for
+    broadcast; the others are returned unchanged (shuffle join, re-planned by
+    adaptive execution once their real size is known)."""
+    from functools import reduce
+    names = list(frames)
+    counts = reduce(
+        lambda a, b: a.unionByName(b),
+        [frames[n].agg(F.count(F.lit(1)).alias("n")).withColumn("name", F.lit(n)) for n in names],
+    ).collect()
+    sizes = {r["name"]: r["n"] for r in counts}
+    return {n: (F.broadcast(frames[n]) if sizes[n] <= max_rows else frames[n]) for n in names}

@@ -29,45 +29,60 @@ def cumulative_counts(hist: DataFrame, value: str, weight: str,
                       parts: list[str] | None = None,
                       buckets: int = BUCKETS) -> DataFrame:
     """Add ``before``: the summed ``weight`` of strictly smaller ``value`` rows
-    within the same ``parts``.
+    within the same ``parts``, and ``total``: the summed weight of the part.
 
     ``hist`` must hold one row per distinct (parts, value); ``parts`` must be a
     small set of groups (columns, dimensions), since one row of bucket
-    bounds per group is broadcast.
+    bounds per group is broadcast.  No action runs: the result is one lazy
+    plan.
     """
     parts = list(parts or [])
+    if not parts:
+        hist = hist.withColumn("_all", F.lit(0))
+        parts_used = ["_all"]
+    else:
+        parts_used = parts
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = hist.groupBy(*parts).agg(
+    bounds = hist.groupBy(*parts_used).agg(
         F.percentile_approx(value, probs, 10_000).alias("_bounds"))
-    if parts:
-        with_bounds = hist.join(F.broadcast(bounds), parts)
-    else:
-        with_bounds = hist.withColumn("_bounds", bounds.scalar())
-    bucketed = with_bounds.withColumn(
+    bucketed = hist.join(F.broadcast(bounds), parts_used).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))
     ).drop("_bounds")
-    totals = bucketed.groupBy(*parts, "_bucket").agg(F.sum(weight).alias("_bw"))
-    offsets = totals.withColumn(
-        "_offset",
+    totals = bucketed.groupBy(*parts_used, "_bucket").agg(F.sum(weight).alias("_bw"))
+    per_part = Window.partitionBy(*parts_used)
+    offsets = totals.select(
+        *parts_used, "_bucket",
         F.coalesce(
-            F.sum("_bw").over(
-                Window.partitionBy(*parts).orderBy("_bucket")
-                .rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_bw").over(per_part.orderBy("_bucket")
+                              .rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
-        ),
-    ).drop("_bw")
-    inner = Window.partitionBy(*parts, "_bucket").orderBy(value).rowsBetween(
+        ).alias("_offset"),
+        F.sum("_bw").over(per_part).alias("total"),
+    )
+    inner = Window.partitionBy(*parts_used, "_bucket").orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1)
     ranked = bucketed.withColumn("_within", F.coalesce(F.sum(weight).over(inner), F.lit(0)))
-    return (ranked.join(F.broadcast(offsets), parts + ["_bucket"])
-            .withColumn("before", (F.col("_offset") + F.col("_within")).cast("long"))
-            .drop("_bucket", "_offset", "_within"))
+    out = (ranked.join(F.broadcast(offsets), parts_used + ["_bucket"])
+           .withColumn("before", (F.col("_offset") + F.col("_within")).cast("long"))
+           .drop("_bucket", "_offset", "_within"))
+    return out.drop("_all") if not parts else out
 
 
 def _order_key(c: Column, ascending: bool) -> Column:
     return c if ascending else -c
 
 
+def average_rank_table(df: DataFrame, value: str, out: str, ascending: bool = True) -> DataFrame:
+    """One row per distinct non-null ``value`` of ``df`` with ``out`` = its
+    average-tie rank / n (n = rows of ``df`` with a non-null value)."""
+    key = "_rank_key"
+    hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_c")) \
+        .withColumn(key, _order_key(F.col(value), ascending))
+    cum = cumulative_counts(hist, key, "_c")
+    return cum.select(
+        value, ((F.col("before") + (F.col("_c") + F.lit(1)) / F.lit(2.0)) / F.col("total")).alias(out))
+
+
 def average_rank_pct(df: DataFrame, value: str, out: str, ascending: bool = True) -> DataFrame:
     """Add ``out`` = average-tie rank / n over all rows of ``df``.
 
@@ -75,30 +90,37 @@ def average_rank_pct(df: DataFrame, value: str, out: str, ascending: bool = True
     the largest value (ascending) gets 1 unless tied.  This is neither
     ``percent_rank`` nor ``cume_dist``.
     """
-    key = "_rank_key"
-    keyed = df.withColumn(key, _order_key(F.col(value), ascending))
-    hist = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-    cum = cumulative_counts(hist, key, "_c")
-    n = keyed.select(F.count(F.lit(1))).scalar()
-    ranks = cum.select(
-        key,
-        ((F.col("before") + (F.col("_c") + F.lit(1)) / F.lit(2.0)) / n).alias(out))
-    return keyed.join(ranks, key).drop(key)
+    return with_average_rank_pcts(df, [(value, out, ascending)])
+
+
+def with_average_rank_pcts(df: DataFrame, specs: list[tuple[str, str, bool]]) -> DataFrame:
+    """Add several average-tie percentile ranks at once.
+
+    ``specs`` holds (value column, output column, ascending).  Every rank
+    table is derived from ``df`` itself and joined back on the value, so the
+    plan grows linearly with the number of ranks, and the shared
+    aggregation below ``df`` is one reused exchange.
+    """
+    out = df
+    for value, name, ascending in specs:
+        out = out.join(average_rank_table(df, value, name, ascending), value, "left")
+    return out
 
 
 def dense_rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
     """Add ``out`` = dense rank of ``value``, highest = 1, no gaps; a null
     value is ranked after every non-null value."""
     key = "_dense_key"
-    keyed = df.withColumn(key, -F.col(value))
-    distinct_values = keyed.where(F.col(key).isNotNull()).select(key).distinct() \
-        .withColumn("_one", F.lit(1))
+    distinct_values = df.where(F.col(value).isNotNull()).select(value).distinct() \
+        .withColumn("_one", F.lit(1)).withColumn(key, -F.col(value))
     cum = cumulative_counts(distinct_values, key, "_one").select(
-        key, (F.col("before") + 1).cast("int").alias(out))
-    n_distinct = distinct_values.select(F.count(F.lit(1))).scalar()
-    return (keyed.join(cum, key, "left")
-            .withColumn(out, F.coalesce(F.col(out), (n_distinct + 1).cast("int")))
-            .drop(key))
+        value, (F.col("before") + 1).cast("int").alias(out), F.col("total").alias("_n"))
+    ranked = df.join(cum, value, "left")
+    # One row: the number of distinct values, attached through a constant key.
+    n_distinct = distinct_values.agg(F.count(F.lit(1)).alias("_nd")).withColumn("_k", F.lit(0))
+    return (ranked.withColumn("_k", F.lit(0)).join(F.broadcast(n_distinct), "_k")
+            .withColumn(out, F.coalesce(F.col(out), (F.col("_nd") + 1).cast("int")))
+            .drop("_n", "_nd", "_k"))
 
 
 def exact_quantiles(long_df: DataFrame, part: str, value: str,

@@ -24,38 +24,75 @@ _S = f"WITH s AS ({SALES_DETAIL_SQL})\n"
 # Headline KPIs
 
 
-def overview(sales: DataFrame) -> DataFrame:
-    """One row of headline KPIs; an empty selection gives zeros.
+OVERVIEW_COLUMNS = ["revenue", "profit", "units", "orders", "customers",
+                    "average_order_value", "margin_pct", "repeat_purchase_pct"]
+
+
+def overview_by(sales: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Headline KPIs per group of ``keys`` (one row per group with rows), or
+    one row over the whole input when ``keys`` is empty (zeros when empty).
 
-    The sales lines are first reduced to (customer, order) pairs — one
-    shuffle with map-side partial sums.  Totals, the distinct order count and
-    the per-customer order counts are all derived from that one reduced
-    table, so the line-grain data is read and shuffled once.
+    The lines are first reduced to (keys, customer, order) cells — one
+    shuffle with map-side partial sums, so a hot customer or SKU is
+    pre-reduced on every executor.  Totals, customers and repeat buyers come
+    from a second reduction of those cells to (keys, customer); distinct
+    orders from the cells directly.  Both reductions read the same reused
+    exchange, and the whole result is one lazy plan with no driver action.
     """
-    pairs = sales.groupBy("customer_id", "transaction_id").agg(
+    keys = list(keys or [])
+    pairs = sales.groupBy(*keys, "customer_id", "transaction_id").agg(
         F.sum("revenue").alias("revenue"),
         F.sum("profit").alias("profit"),
         F.sum("quantity").alias("units"),
     )
-    orders = pairs.select(F.count_distinct("transaction_id")).scalar()
-    per_customer = pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    customers = per_customer.select(F.count(F.lit(1))).scalar()
-    repeaters = per_customer.select(F.count_if(F.col("n") > 1)).scalar()
-    totals = pairs.agg(
-        F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(26,2)")).alias("revenue"),
-        F.coalesce(F.sum("profit"), F.lit(0).cast("decimal(26,2)")).alias("profit"),
-        F.coalesce(F.sum("units"), F.lit(0).cast("bigint")).alias("units"),
+    per_customer = pairs.groupBy(*keys, "customer_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("profit").alias("profit"),
+        F.sum("units").alias("units"),
     )
-    return totals.select(
-        "revenue", "profit", "units",
-        orders.cast("bigint").alias("orders"),
-        customers.cast("bigint").alias("customers"),
-        F.coalesce(safe_ratio(F.col("revenue"), orders), F.lit(0.0)).alias("average_order_value"),
-        F.coalesce(pct_of(F.col("profit"), F.col("revenue")), F.lit(0.0)).alias("margin_pct"),
-        F.coalesce(pct_of(repeaters, customers), F.lit(0.0)).alias("repeat_purchase_pct"),
+    customer_aggs = [
+        F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"),
+        F.sum("units").alias("units"), F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("n") > 1).alias("repeaters"),
+    ]
+    order_aggs = [F.count_distinct("transaction_id").alias("orders")]
+    if keys:
+        totals = per_customer.groupBy(*keys).agg(*customer_aggs)
+        orders = pairs.groupBy(*keys).agg(*order_aggs)
+        joined = totals.join(orders, keys)
+    else:
+        # Two one-row global aggregates, joined through a constant key.
+        totals = per_customer.agg(*customer_aggs).withColumn("_k", F.lit(0))
+        orders = pairs.agg(*order_aggs).withColumn("_k", F.lit(0))
+        joined = totals.join(orders, "_k")
+    revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(26,2)")
+    profit = F.coalesce(F.col("profit"), F.lit(0)).cast("decimal(26,2)")
+    return joined.select(
+        *keys,
+        revenue.alias("revenue"),
+        profit.alias("profit"),
+        F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("units"),
+        F.col("orders").cast("bigint").alias("orders"),
+        F.col("customers").cast("bigint").alias("customers"),
+        F.coalesce(safe_ratio(revenue, F.col("orders")), F.lit(0.0)).alias("average_order_value"),
+        F.coalesce(pct_of(profit, revenue), F.lit(0.0)).alias("margin_pct"),
+        F.coalesce(pct_of(F.col("repeaters"), F.col("customers")), F.lit(0.0))
+        .alias("repeat_purchase_pct"),
     )
 
 
+def overview(sales: DataFrame) -> DataFrame:
+    """One row of headline KPIs; an empty selection gives zeros.
+
+    revenue, profit and units are sums; orders and customers distinct
+    counts; average order value = revenue / orders; margin = 100 x profit /
+    revenue; repeat purchase = 100 x share of customers with more than one
+    order.  Undefined ratios are 0 here (the SQL-script KPIs keep them null).
+    """
+    return overview_by(sales)
+
+
 OVERVIEW_SQL = _S + """,
 per_customer AS (SELECT customer_id, count(DISTINCT transaction_id) AS n FROM s GROUP BY customer_id),
 t AS (SELECT coalesce(sum(revenue), 0) AS revenue, coalesce(sum(profit), 0) AS profit,
@@ -311,8 +348,8 @@ def monthly_trend_calendar(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
     calendar = dim_date.select("date_id", "year", "month")
     monthly = calendar.join(daily, "date_id", "left").groupBy("year", "month").agg(
-        F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(26,2)")).alias("revenue"),
-        F.coalesce(F.sum("profit"), F.lit(0).cast("decimal(26,2)")).alias("profit"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(26,2)").alias("revenue"),
+        F.coalesce(F.sum("profit"), F.lit(0)).cast("decimal(26,2)").alias("profit"),
     )
     w = Window.orderBy("year", "month")
     return (

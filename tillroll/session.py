@@ -33,9 +33,15 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app_name: str = "tillroll") -> SparkSession:
     """A single-machine session for development, tests and timing runs.
 
-    On a cluster, build the session with the cluster's own launcher and call
-    :func:`apply_plan_settings` instead.
+    On a cluster, build the session with the cluster's own launcher (shipping
+    this package with ``--py-files``) and call :func:`apply_plan_settings`
+    instead.  Here the package folder is put on the Python path that the
+    local Python workers inherit, so pandas-backed steps can import it.
     """
+    package_root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if package_root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([package_root] + paths)
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.joins import bounded_broadcast
+from tillroll.functions.joins import broadcast_small
 from tillroll.sources.tables import read_star
 
 SALES_DETAIL_COLUMNS = [
@@ -47,15 +47,20 @@ def build_sales_detail(fact: DataFrame, dim_date: DataFrame, dim_customer: DataF
     keys are unique, so the customer join is written as a semi join: it
     filters and adds no column.
     """
+    dims = broadcast_small({
+        "date": dim_date.select("date_id", "date"),
+        "customer": dim_customer.select("customer_id"),
+        "product": dim_product.select("product_id", "product_name", "brand", "category"),
+        "location": dim_location.select("location_id", "store", "city", "state", "region"),
+        "promotion": dim_promotion.select("promotion_id", "campaign"),
+    })
     detail = (
         fact
-        .join(bounded_broadcast(dim_date.select("date_id", "date")), "date_id")
-        .join(bounded_broadcast(dim_customer.select("customer_id")), "customer_id", "left_semi")
-        .join(bounded_broadcast(dim_product.select("product_id", "product_name", "brand", "category")),
-              "product_id")
-        .join(bounded_broadcast(dim_location.select("location_id", "store", "city", "state", "region")),
-              "location_id")
-        .join(bounded_broadcast(dim_promotion.select("promotion_id", "campaign")), "promotion_id")
+        .join(dims["date"], "date_id")
+        .join(dims["customer"], "customer_id", "left_semi")
+        .join(dims["product"], "product_id")
+        .join(dims["location"], "location_id")
+        .join(dims["promotion"], "promotion_id")
     )
     return detail.select(*SALES_DETAIL_COLUMNS)
 
