@@ -133,6 +133,16 @@ FROM fact_sales
 # Roll-ups
 
 
+def rollup_columns() -> list:
+    """The roll-up aggregates: revenue, profit, units and distinct orders."""
+    return [
+        F.sum("revenue").alias("revenue"),
+        F.sum("profit").alias("profit"),
+        F.sum("quantity").alias("units"),
+        F.count_distinct("transaction_id").alias("orders"),
+    ]
+
+
 def rollup(sales: DataFrame, by: str) -> DataFrame:
     """Revenue, profit, units, distinct orders and margin per value of ``by``,
     best first (revenue descending, ties by the key).
@@ -142,12 +152,7 @@ def rollup(sales: DataFrame, by: str) -> DataFrame:
     side rather than sent whole to one task.
     """
     return (
-        sales.groupBy(by).agg(
-            F.sum("revenue").alias("revenue"),
-            F.sum("profit").alias("profit"),
-            F.sum("quantity").alias("units"),
-            F.count_distinct("transaction_id").alias("orders"),
-        )
+        sales.groupBy(by).agg(*rollup_columns())
         .withColumn("margin_pct", pct_of(F.col("profit"), F.col("revenue")))
         .orderBy(F.desc("revenue"), F.asc(by))
     )

@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import ingest as ops
-from tillroll.sources.tables import read_landed_lines, table_path
+from tillroll.operators import profile as profile_ops
+from tillroll.operators import star as star_ops
+from tillroll.sources.sales_view import sales_detail
+from tillroll.sources.tables import read_landed_lines, read_star, table_path
 
 
 def _landed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,3 +50,40 @@ def measure_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def harmonise_order_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.harmonise_order_headers(_landed(spark, base_dir))
+
+
+def _snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ops.accepted_lines(_landed(spark, base_dir))
+
+
+def build_date_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    return star_ops.build_date_dimension(_snapshot(spark, base_dir))
+
+
+def load_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    return star_ops.star_fact(_snapshot(spark, base_dir))
+
+
+def orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = read_star(spark, base_dir)
+    return star_ops.orphan_keys(t["fact_sales"], t)
+
+
+def profile_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile_ops.profile_columns(_snapshot(spark, base_dir))
+
+
+def profile_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile_ops.profile_numeric(_snapshot(spark, base_dir))
+
+
+def iqr_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile_ops.iqr_outliers(_snapshot(spark, base_dir))
+
+
+def top_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile_ops.top_values(_snapshot(spark, base_dir))
+
+
+def approx_profile_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile_ops.approx_profile_quantiles(sales_detail(spark, base_dir))
