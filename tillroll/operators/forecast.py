@@ -107,3 +107,87 @@ def forecast_metrics(forecast: DataFrame, model: str = "baseline",
         F.sqrt(F.avg(err * err)).alias("rmse"),
         (F.lit(100.0) * F.avg(F.when(F.col("actual") != 0, F.abs(err) / F.abs("actual")))).alias("mape_pct"),
     ).where(F.col("holdout_weeks") > 0).select(F.lit(model).alias("model"), "*")
+
+
+# --------------------------------------------------------------------------
+# Boosted regression trees against the moving-average baseline
+
+TREE_PARAMS = {"maxIter": 120, "maxDepth": 3, "stepSize": 0.04, "subsamplingRate": 0.9,
+               "seed": 42}
+# The trees are chosen only when their holdout MAE beats the baseline's by 2 %.
+SELECTION_MARGIN = 0.98
+
+
+def _features_of(history: list[float], week_end) -> list[float]:
+    """The feature vector of the week after ``history``: lags 1, 2, 4, 8,
+    the mean of the last 4 values, month and ISO week of ``week_end``."""
+    return [history[-1], history[-2], history[-4], history[-8], sum(history[-4:]) / 4.0,
+            float(week_end.month), float(week_end.isocalendar()[1])]
+
+
+def _fit_trees(train: DataFrame):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+    assembled = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(train)
+    return GBTRegressor(featuresCol="features", labelCol="y", **TREE_PARAMS).fit(assembled.coalesce(1))
+
+
+def _recursive_trees(model, history: list[float], weeks: list) -> list[float]:
+    """Predict ``weeks`` one after another, each from the history extended
+    by the previous predictions, floored at 0."""
+    from pyspark.ml.linalg import Vectors
+    history = list(history)
+    out = []
+    for week in weeks:
+        p = max(0.0, float(model.predict(Vectors.dense(_features_of(history, week)))))
+        out.append(p)
+        history.append(p)
+    return out
+
+
+DEMAND_FORECAST_SCHEMA = ("week_end date, kind string, actual double, baseline double, "
+                          "boosted double, selected_model string")
+
+
+def demand_forecast(units: DataFrame) -> DataFrame:
+    """Baseline and boosted-tree forecasts of the weekly unit series over the
+    chronological holdout and four weeks ahead, with the selected model.
+
+    The weekly series is bounded by the calendar (one row per week), so it
+    is brought to the driver to run the inherently sequential recursion;
+    both tree fits run on Spark.  Fewer than 40 feature rows give no rows.
+    """
+    import datetime as dt
+
+    spark = units.sparkSession
+    feats = forecast_features(units).persist()
+    n_feat = feats.count()
+    if n_feat < MIN_FEATURE_ROWS:
+        feats.unpersist()
+        return spark.createDataFrame([], DEMAND_FORECAST_SCHEMA)
+    series = [(r["week_end"], float(r["units"])) for r in units.orderBy("week_end").collect()]
+    baseline = {(r["week_end"], r["kind"]): r["prediction"]
+                for r in baseline_forecast(units).collect()}
+    holdout = feats.where("is_holdout").orderBy("week_end").select("week_end", "y").collect()
+    first_holdout = holdout[0]["week_end"]
+    pre = [y for w, y in series if w < first_holdout]
+    hold_weeks = [r["week_end"] for r in holdout]
+    hold_actual = [r["y"] for r in holdout]
+    model = _fit_trees(feats.where(~F.col("is_holdout")))
+    boosted_hold = _recursive_trees(model, pre, hold_weeks)
+    base_hold = [baseline[(w, "holdout")] for w in hold_weeks]
+    mae_trees = sum(abs(a - p) for a, p in zip(hold_actual, boosted_hold)) / len(hold_actual)
+    mae_base = sum(abs(a - p) for a, p in zip(hold_actual, base_hold)) / len(hold_actual)
+    selected = "boosted_trees" if mae_trees < SELECTION_MARGIN * mae_base else "baseline"
+    last = series[-1][0]
+    future_weeks = [last + dt.timedelta(days=7 * k) for k in range(1, HORIZON + 1)]
+    boosted_future = [None] * HORIZON
+    if selected == "boosted_trees":
+        full_model = _fit_trees(feats)
+        boosted_future = _recursive_trees(full_model, [y for _, y in series], future_weeks)
+    feats.unpersist()
+    rows = [(w, "holdout", a, b, t, selected)
+            for w, a, b, t in zip(hold_weeks, hold_actual, base_hold, boosted_hold)]
+    rows += [(w, "future", None, baseline[(w, "future")], t, selected)
+             for w, t in zip(future_weeks, boosted_future)]
+    return spark.createDataFrame(rows, DEMAND_FORECAST_SCHEMA).orderBy("kind", "week_end")

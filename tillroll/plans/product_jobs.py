@@ -10,6 +10,7 @@ from tillroll.operators import anomalies as anomaly_ops
 from tillroll.operators import customers as customer_ops
 from tillroll.operators import forecast as forecast_ops
 from tillroll.operators import products as product_ops
+from tillroll.operators import segments as segment_ops
 from tillroll.operators import weekly as weekly_ops
 from tillroll.sources.sales_view import sales_detail
 
@@ -111,3 +112,19 @@ def baseline_forecast_by_category(spark: SparkSession, base_dir: str) -> DataFra
 
 def forecast_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast_ops.forecast_metrics(baseline_forecast(spark, base_dir))
+
+
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast_ops.demand_forecast(weekly_units(spark, base_dir))
+
+
+def segment_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segment_ops.segment_evaluation(sales_detail(spark, base_dir))
+
+
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segment_ops.customer_segments(sales_detail(spark, base_dir))
+
+
+def cluster_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segment_ops.cluster_profiles(customer_segments(spark, base_dir))
