@@ -10,6 +10,9 @@ series holding at least one gated candidate are shipped to Python at all.
 
 from __future__ import annotations
 
+import bisect
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -37,15 +40,27 @@ def average_path_length(n: np.ndarray | int) -> np.ndarray:
     return out
 
 
+def _c(n: int) -> float:
+    """c(n) for a single size (see :func:`average_path_length`)."""
+    if n > 2:
+        return 2.0 * (math.log(n - 1.0) + _EULER_GAMMA) - 2.0 * (n - 1.0) / n
+    return 1.0 if n == 2 else 0.0
+
+
 def isolation_scores(values: np.ndarray, trees: int = FOREST_TREES,
                      sample: int = FOREST_SAMPLE, seed: int = FOREST_SEED) -> np.ndarray:
     """Isolation-forest anomaly scores s - 0.5 of one-dimensional values.
 
     Every tree is grown on a random sub-sample of min(sample, n) values:
     each node splits at a uniform point between its sample's minimum and
-    maximum until a node holds one value, identical values, or the height
-    limit ceil(log2 psi) is reached.  A value's depth in a tree is its leaf
-    depth plus c(leaf size); s = 2 ** (-mean depth / c(psi)).
+    maximum (values <= split go left) until a node holds one value,
+    identical values, or the height limit ceil(log2 psi) is reached.  A
+    value's depth in a tree is its leaf depth plus c(leaf size);
+    s = 2 ** (-mean depth / c(psi)).
+
+    In one dimension a tree is a partition of the line into leaf
+    intervals, so each tree is grown over its sorted sub-sample with index
+    ranges, and all values are placed with one binary search per tree.
     """
     values = np.asarray(values, dtype=float)
     n = values.size
@@ -53,24 +68,29 @@ def isolation_scores(values: np.ndarray, trees: int = FOREST_TREES,
     limit = int(np.ceil(np.log2(max(psi, 2))))
     rng = np.random.default_rng(seed)
     depth = np.zeros(n)
-
-    def grow(node_sample: np.ndarray, points: np.ndarray, level: int) -> None:
-        if points.size == 0:
-            return
-        lo, hi = node_sample.min(), node_sample.max()
-        if level >= limit or node_sample.size <= 1 or lo == hi:
-            depth[points] += level + average_path_length(node_sample.size)
-            return
-        split = rng.uniform(lo, hi)
-        left_s = node_sample <= split
-        left_p = values[points] <= split
-        grow(node_sample[left_s], points[left_p], level + 1)
-        grow(node_sample[~left_s], points[~left_p], level + 1)
-
-    everyone = np.arange(n)
     for _ in range(trees):
-        chosen = values[rng.choice(n, size=psi, replace=False)]
-        grow(chosen, everyone, 0)
+        s = sorted(values[rng.choice(n, size=psi, replace=False)].tolist())
+        draws = iter(rng.random(2 * psi + 2).tolist())
+        uppers: list[float] = []
+        leaf_depth: list[float] = []
+        stack = [(0, psi, 0, math.inf)]
+        # Depth-first with the left child popped first, so leaves come out
+        # left to right; a leaf covers values up to the split that bounds it
+        # on the right (values <= split go left).
+        while stack:
+            lo_i, hi_i, level, upper = stack.pop()
+            size = hi_i - lo_i
+            lo, hi = s[lo_i], s[hi_i - 1]
+            if level >= limit or size <= 1 or lo == hi:
+                uppers.append(upper)
+                leaf_depth.append(level + _c(size))
+                continue
+            split = lo + next(draws) * (hi - lo)
+            cut = bisect.bisect_right(s, split, lo_i, hi_i)
+            stack.append((cut, hi_i, level + 1, upper))
+            stack.append((lo_i, cut, level + 1, split))
+        bounds = np.asarray(uppers[:-1])
+        depth += np.asarray(leaf_depth)[np.searchsorted(bounds, values, side="left")]
     mean_depth = depth / trees
     return np.power(2.0, -mean_depth / average_path_length(psi)) - 0.5
 
@@ -92,7 +112,11 @@ def sales_anomalies(stats: DataFrame) -> DataFrame:
         "_has", F.max(F.col("is_candidate").cast("int")).over(per_series))
     series = gated.where((F.col("_has") == 1) & (F.col("series_rows") >= 20)).select(
         "dimension", "entity", "week_end", "observed", "expected", "z", "is_candidate")
-    scored = series.groupBy("dimension", "entity").applyInPandas(_score_series, SCORED_SCHEMA)
+    # An explicit partition count keeps the series spread over tasks; the
+    # grouped map then reuses this partitioning without another shuffle.
+    parts = series.sparkSession.sparkContext.defaultParallelism
+    scored = series.repartition(parts, "dimension", "entity") \
+        .groupBy("dimension", "entity").applyInPandas(_score_series, SCORED_SCHEMA)
     return label(scored).select(
         "entity", "dimension", F.col("week_end").alias("date"), "observed", "expected",
         "anomaly_score", "severity", "direction",
