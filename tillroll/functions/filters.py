@@ -72,9 +72,25 @@ class Filters:
         return reduce(lambda a, b: a & b, preds, F.lit(True))
 
 
+def _day_key(d: dt.date) -> int:
+    return d.year * 10000 + d.month * 100 + d.day
+
+
 def apply_filters(sales: DataFrame, filters: Filters | dict | None) -> DataFrame:
     """Restrict the sales view; the predicate reaches the Parquet scan of the
-    fact and dimension tables through Catalyst's filter pushdown."""
+    fact and dimension tables through Catalyst's filter pushdown.
+
+    A date range is also stated on the fact's integer day key (YYYYMMDD
+    orders like the date), so the fact scan itself skips row groups and
+    partitions outside the range instead of relying on the join with the
+    calendar alone.
+    """
     if not isinstance(filters, Filters):
         filters = Filters.from_mapping(filters)
-    return sales.where(filters.predicate())
+    out = sales.where(filters.predicate())
+    if "date_id" in sales.columns:
+        if filters.start:
+            out = out.where(F.col("date_id") >= F.lit(_day_key(filters.start)))
+        if filters.end:
+            out = out.where(F.col("date_id") <= F.lit(_day_key(filters.end)))
+    return out
