@@ -4,9 +4,13 @@ with the cluster count chosen by Euclidean silhouette.
 * Features and standardisation are column expressions; the means and
   population deviations are one global aggregate joined through a constant
   key.
-* Each candidate k is fitted with ``pyspark.ml.clustering.KMeans`` (a
-  distributed Lloyd iteration); the best of ten seeded initialisations by
-  inertia is kept.
+* Spark's k-means fits one initialisation per job sequence; here all
+  k x 10 seeded models advance together: k-means++ seeding draws one
+  weighted sample per model per step, and each Lloyd step assigns every
+  customer to the nearest centre of every model (the centres are a small
+  literal list inside the expression) and averages per (model, cluster) in
+  a single aggregation.  The best of ten initialisations per k by inertia
+  is kept.
 * Spark's clustering evaluator offers squared-Euclidean and cosine
   silhouettes only, so the Euclidean silhouette is computed on a seeded
   hash sample of at most 2000 customers: the sample (a bounded set) is
@@ -16,13 +20,11 @@ with the cluster count chosen by Euclidean silhouette.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import json
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.customers import rfm
@@ -33,7 +35,6 @@ N_INIT = 10
 SEED = 42
 SILHOUETTE_SAMPLE = 2000
 FEATURES = ["recency", "frequency", "monetary"]
-CONCURRENT_FITS = 8
 ROWS_PER_PARTITION = 200_000
 
 
@@ -45,13 +46,11 @@ def rfm_features(rfm_df: DataFrame) -> DataFrame:
     stats = logged.agg(*[x for c in FEATURES for x in (
         F.avg(f"_l_{c}").alias(f"_m_{c}"), F.stddev_pop(f"_l_{c}").alias(f"_s_{c}"))]
     ).withColumn("_k", F.lit(0))
-    scaled = logged.withColumn("_k", F.lit(0)).join(F.broadcast(stats), "_k").select(
+    return logged.withColumn("_k", F.lit(0)).join(F.broadcast(stats), "_k").select(
         "customer_id", "recency", "frequency", "monetary",
         *[F.coalesce(F.try_divide(F.col(f"_l_{c}") - F.col(f"_m_{c}"),
                                   F.nullif(F.col(f"_s_{c}"), F.lit(0.0))), F.lit(0.0)).alias(f"z_{c}")
           for c in FEATURES])
-    return VectorAssembler(inputCols=[f"z_{c}" for c in FEATURES], outputCol="features") \
-        .transform(scaled)
 
 
 def _silhouette(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -71,11 +70,155 @@ def _silhouette(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"k": [int(pdf["k"].iloc[0])], "silhouette": [float(values.mean())]})
 
 
+# --------------------------------------------------------------------------
+# Multi-start k-means: every (k, initialisation) model advances in the same
+# pass over the customers.
+
+
+_MODELS_TYPE = "array<struct<k:int,i:int,centers:array<array<double>>>>"
+
+
+def _centers_literal(centers: list[list[float]]) -> Column:
+    """A small list of centres as one constant (parsed once, folded by the
+    optimizer), so the plan stays small however many centres there are."""
+    return F.from_json(F.lit(json.dumps(centers)), "array<array<double>>")
+
+
+def _models_literal(models: dict) -> Column:
+    payload = [{"k": k, "i": i, "centers": ctr} for (k, i), ctr in models.items()]
+    return F.from_json(F.lit(json.dumps(payload)), _MODELS_TYPE)
+
+
+def _distances(centers: Column) -> Column:
+    """Squared distances of the row's z vector to each centre of an array."""
+    return F.transform(centers, lambda c: sum(
+        (F.col(f"z_{f}") - c[j]) ** 2 for j, f in enumerate(FEATURES)))
+
+
+def _argmin(d: Column) -> tuple[Column, Column]:
+    best = F.array_min(d)
+    return (F.array_position(d, best) - 1).cast("int"), best
+
+
+def _nearest(centers: list[list[float]]) -> tuple[Column, Column]:
+    """(index of the nearest centre, squared distance to it) for a small
+    literal list of centres; the first centre wins ties."""
+    return _argmin(_distances(_centers_literal(centers)))
+
+
+def _assign_all(models: dict) -> Column:
+    """For every model of ``models`` ((k, i) -> centres): the row's nearest
+    centre and squared distance, as an array of (k, i, c, d2) structs."""
+    def one(m: Column) -> Column:
+        idx, d2 = _argmin(_distances(m["centers"]))
+        return F.struct(m["k"].alias("k"), m["i"].alias("i"), idx.alias("c"), d2.alias("d2"))
+    return F.transform(_models_literal(models), one)
+
+
+def _seed_centers(features: DataFrame, models: list[tuple[int, int]], seed: int) -> dict:
+    """k-means++ seeding for all models at once: each step draws, per model,
+    one customer with probability proportional to its squared distance to
+    the model's centres so far (weighted sampling: the largest u^(1/w),
+    u a hash-derived uniform of the customer and the draw)."""
+    centers: dict[tuple[int, int], list[list[float]]] = {m: [] for m in models}
+    cols = [f"z_{c}" for c in FEATURES]
+    point = F.array(*[F.col(c) for c in cols])
+    for step in range(max(k for k, _ in models)):
+        active = [m for m in models if len(centers[m]) < m[0]]
+        seeded = {m: centers[m] for m in active if centers[m]}
+        fresh = [m for m in active if not centers[m]]
+        parts = []
+        if seeded:
+            parts.append(F.transform(_assign_all(seeded), lambda a: F.struct(
+                a["k"].alias("k"), a["i"].alias("i"), a["d2"].alias("w"))))
+        if fresh:
+            parts.append(F.from_json(F.lit(json.dumps([{"k": k, "i": i, "w": 1.0} for k, i in fresh])),
+                                     "array<struct<k:int,i:int,w:double>>"))
+        weights = parts[0] if len(parts) == 1 else F.concat(*parts)
+        drawn = features.select("customer_id", point.alias("p"), F.explode(weights).alias("m"))
+        # A uniform in (0, 1) from a hash of the customer and the draw,
+        # reproducible whatever the partitioning.
+        draw = F.lit(seed * 1000 + step) * 100 + F.col("m.k") * 10 + F.col("m.i")
+        u = (F.pmod(F.xxhash64(draw, F.col("customer_id")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+        key = F.when(F.col("m.w") > 0, F.log(u) / F.col("m.w"))
+        rows = drawn.groupBy("m.k", "m.i").agg(F.max_by("p", key).alias("p")).collect()
+        for r in rows:
+            if r["p"] is not None:
+                centers[(r["k"], r["i"])].append(list(r["p"]))
+    return centers
+
+
+def _lloyd(features: DataFrame, centers: dict, max_iter: int = 300, tol: float = 1e-4):
+    """Lloyd iterations for all models together; one aggregation per step.
+
+    Returns {model: (centers, inertia, cluster sizes)} at convergence
+    (summed squared centre shift at most ``tol``) or after ``max_iter``
+    steps.
+    """
+    cols = [f"z_{c}" for c in FEATURES]
+    current = {m: c for m, c in centers.items() if len(c) == m[0]}
+    done: dict = {}
+    for _ in range(max_iter):
+        live = {m: c for m, c in current.items() if m not in done}
+        if not live:
+            break
+        exploded = features.select(*cols, F.explode(_assign_all(live)).alias("a"))
+        stats = exploded.groupBy("a.k", "a.i", "a.c").agg(
+            *[F.avg(c).alias(c) for c in cols], F.count(F.lit(1)).alias("n"),
+            F.sum("a.d2").alias("d2")).collect()
+        new = {m: [list(p) for p in ctr] for m, ctr in live.items()}
+        sizes = {m: [0] * m[0] for m in live}
+        inertia = {m: 0.0 for m in live}
+        for r in stats:
+            m = (r["k"], r["i"])
+            new[m][r["c"]] = [r[c] for c in cols]
+            sizes[m][r["c"]] = r["n"]
+            inertia[m] += r["d2"]
+        for m, ctr in live.items():
+            # Converged when the summed squared centre shift is at most tol
+            # times the mean feature variance (1 after standardising).
+            shift = sum(sum((a - b) ** 2 for a, b in zip(p, q)) for p, q in zip(ctr, new[m]))
+            current[m] = new[m]
+            if shift <= tol:
+                done[m] = (new[m], inertia[m], sizes[m])
+    for m in current:
+        if m not in done:
+            done[m] = (current[m], None, None)
+    return done
+
+
+def _final_inertia(features: DataFrame, fitted: dict) -> dict:
+    """Inertia and cluster sizes of each model at its final centres, in one pass."""
+    cols = [f"z_{c}" for c in FEATURES]
+    models = {m: ctr for m, (ctr, _, _) in fitted.items()}
+    rows = features.select(*cols, F.explode(_assign_all(models)).alias("a")) \
+        .groupBy("a.k", "a.i", "a.c").agg(F.count(F.lit(1)).alias("n"), F.sum("a.d2").alias("d2")).collect()
+    out = {m: [0.0, [0] * m[0]] for m in fitted}
+    for r in rows:
+        m = (r["k"], r["i"])
+        out[m][0] += r["d2"]
+        out[m][1][r["c"]] = r["n"]
+    return {m: (fitted[m][0], v[0], v[1]) for m, v in out.items()}
+
+
+class CentroidModel:
+    """A fitted clustering: labels customers with the nearest centre."""
+
+    def __init__(self, centers: list[list[float]]):
+        self.centers = centers
+
+    def transform(self, features: DataFrame) -> DataFrame:
+        idx, _ = _nearest(self.centers)
+        return features.withColumn("cluster", idx.cast("int"))
+
+
 def fit_candidates(features: DataFrame, n_init: int = N_INIT, seed: int = SEED):
     """Fit every candidate k; returns (evaluation DataFrame, {k: model}).
 
     Candidate k = 2..min(6, n - 1, distinct feature rows); fewer than 10
-    customers give no candidate.
+    customers give no candidate.  All k x n_init models are seeded and
+    iterated together, one aggregation per step; the best initialisation
+    of each k by inertia is kept.
     """
     spark = features.sparkSession
     counts = features.agg(
@@ -87,27 +230,22 @@ def fit_candidates(features: DataFrame, n_init: int = N_INIT, seed: int = SEED):
     if n < MIN_CUSTOMERS:
         return spark.createDataFrame([], schema), {}
     ks = list(range(2, min(K_MAX, n - 1, distinct_rows) + 1))
-    # Small feature tables are fitted in few partitions: each Lloyd step is
-    # a job, and its cost is then scheduling, not data.
+    # Small feature tables are scanned in few partitions: each step is a job,
+    # and its cost is then scheduling, not data.
     parts = max(1, min(features.rdd.getNumPartitions(), n // ROWS_PER_PARTITION + 1))
-    features = features.coalesce(parts).persist()
-
-    def fit(job):
-        k, i = job
-        model = KMeans(k=k, seed=seed + i, maxIter=300, tol=1e-4,
-                       featuresCol="features", predictionCol="cluster").fit(features)
-        return k, model.summary.trainingCost, model
-
-    # The k x n_init fits are independent Spark jobs; running them from a
-    # thread pool lets the scheduler overlap them on the cluster.
-    jobs = [(k, i) for k in ks for i in range(n_init)]
-    with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
-        fitted = list(pool.map(fit, jobs))
+    features = features.select("customer_id", *[f"z_{c}" for c in FEATURES]) \
+        .coalesce(parts).persist()
+    grid = [(k, i) for k in ks for i in range(n_init)]
+    fitted = _final_inertia(features, _lloyd(features, _seed_centers(features, grid, seed)))
     models, inertia = {}, {}
     for k in ks:
-        cost, model = min(((c, m) for kk, c, m in fitted if kk == k), key=lambda t: t[0])
-        if sum(1 for size in model.summary.clusterSizes if size > 0) >= 2:
-            models[k], inertia[k] = model, float(cost)
+        options = [(fitted[(k, i)][1], i) for i in range(n_init) if (k, i) in fitted]
+        if not options:
+            continue
+        cost, i = min(options)
+        centers, _, sizes = fitted[(k, i)]
+        if sum(1 for size in sizes if size > 0) >= 2:
+            models[k], inertia[k] = CentroidModel(centers), float(cost)
     if not models:
         features.unpersist()
         return spark.createDataFrame([], schema), {}
