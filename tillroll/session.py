@@ -48,6 +48,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.driver.host", "127.0.0.1")
         .config("spark.driver.bindAddress", "127.0.0.1")
         .config("spark.driver.memory", "8g")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
     )
     for key, value in PLAN_SETTINGS.items():
