@@ -37,20 +37,13 @@ def title_case(c: Column) -> Column:
 
     ``initcap`` only capitalises after spaces (``tamil-nadu`` stays
     ``Tamil-nadu``); here ``o'neil 3rd tamil-nadu`` becomes
-    ``O'Neil 3Rd Tamil-Nadu``.
+    ``O'Neil 3Rd Tamil-Nadu``.  A space is put after every non-letter, so
+    every letter that follows a non-letter starts a word for ``initcap``;
+    then each non-letter drops the one space put after it.  All three steps
+    are built-in expressions and stay inside generated code.
     """
-    chars = F.split(F.lower(c), "")
-    return F.when(c.isNull(), F.lit(None)).otherwise(
-        F.array_join(
-            F.transform(
-                chars,
-                lambda ch, i: F.when(
-                    (i == 0) | ~F.element_at(chars, i).rlike(r"^\p{L}$"), F.upper(ch)
-                ).otherwise(ch),
-            ),
-            "",
-        )
-    )
+    spaced = F.regexp_replace(c, r"([^\p{L}])", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"([^\p{L}]) ", "$1")
 
 
 def clean_place(c: Column) -> Column:

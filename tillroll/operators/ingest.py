@@ -219,10 +219,22 @@ def measure_mismatches(raw: DataFrame) -> DataFrame:
 # Per-file verdicts and the cleaned snapshot
 
 
-def file_verdicts(raw: DataFrame) -> DataFrame:
+def judged_rows(raw: DataFrame) -> DataFrame:
+    """The distinct landed rows, written once below the shared checkpoint
+    folder: every rule and the cleaned output read this table instead of
+    reducing the landed rows again, and the written copy survives the loss
+    of an executor."""
+    from tillroll.session import checkpoint_root
+    checkpoint_root(raw.sparkSession)
+    return distinct_lines(raw).checkpoint(eager=True)
+
+
+def file_verdicts(raw: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """One row per landed file: input and distinct row counts, and the first
-    failing rule (null when the file is accepted)."""
-    rows = distinct_lines(raw)
+    failing rule (null when the file is accepted).  ``rows`` may be the
+    already reduced distinct rows of ``raw``."""
+    if rows is None:
+        rows = distinct_lines(raw)
     blank_any = reduce(lambda a, b: a | b, [is_blank(F.col(c)) for c in REQUIRED_TEXT])
     per_file = rows.groupBy("file_name").agg(
         F.sum("copies").cast("bigint").alias("input_rows"),
@@ -283,19 +295,24 @@ def clean_lines(rows: DataFrame) -> DataFrame:
     )
 
 
-def accepted_lines(raw: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+def accepted_lines(raw: DataFrame, verdicts: DataFrame | None = None,
+                   rows: DataFrame | None = None) -> DataFrame:
     """The cleaned snapshot: one row per distinct row of every accepted file."""
+    if rows is None:
+        rows = judged_rows(raw)
     if verdicts is None:
-        verdicts = file_verdicts(raw)
+        verdicts = file_verdicts(raw, rows)
     accepted = verdicts.where(F.col("reason").isNull()).select("file_name")
-    rows = distinct_lines(raw).join(accepted, "file_name", "left_semi")
-    return clean_lines(rows).select(*CLEAN_COLUMNS)
+    kept = rows.join(accepted, "file_name", "left_semi")
+    return clean_lines(kept).select(*CLEAN_COLUMNS)
 
 
-def ingest_audit(raw: DataFrame) -> DataFrame:
+def ingest_audit(raw: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """One audit record per landed file."""
-    verdicts = file_verdicts(raw)
-    sources = accepted_lines(raw, verdicts).groupBy("file_name").agg(
+    if rows is None:
+        rows = judged_rows(raw)
+    verdicts = file_verdicts(raw, rows)
+    sources = accepted_lines(raw, verdicts, rows).groupBy("file_name").agg(
         F.array_sort(F.collect_set("source")).alias("_sources"))
     accepted = F.col("reason").isNull()
     return verdicts.join(sources, "file_name", "left").select(
