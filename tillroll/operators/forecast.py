@@ -173,7 +173,13 @@ def demand_forecast(units: DataFrame) -> DataFrame:
     pre = [y for w, y in series if w < first_holdout]
     hold_weeks = [r["week_end"] for r in holdout]
     hold_actual = [r["y"] for r in holdout]
-    model = _fit_trees(feats.where(~F.col("is_holdout")))
+    # The holdout fit and the refit on all rows are independent Spark jobs;
+    # they run side by side and the refit is used only if trees win.
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        holdout_fit = pool.submit(_fit_trees, feats.where(~F.col("is_holdout")))
+        full_fit = pool.submit(_fit_trees, feats)
+        model, full_model = holdout_fit.result(), full_fit.result()
     boosted_hold = _recursive_trees(model, pre, hold_weeks)
     base_hold = [baseline[(w, "holdout")] for w in hold_weeks]
     mae_trees = sum(abs(a - p) for a, p in zip(hold_actual, boosted_hold)) / len(hold_actual)
@@ -183,7 +189,6 @@ def demand_forecast(units: DataFrame) -> DataFrame:
     future_weeks = [last + dt.timedelta(days=7 * k) for k in range(1, HORIZON + 1)]
     boosted_future = [None] * HORIZON
     if selected == "boosted_trees":
-        full_model = _fit_trees(feats)
         boosted_future = _recursive_trees(full_model, [y for _, y in series], future_weeks)
     feats.unpersist()
     rows = [(w, "holdout", a, b, t, selected)
