@@ -1,6 +1,7 @@
 import pytest
 
 from tillroll.operators import customers as cust_ops
+from tillroll.operators import forecast as forecast_ops
 from tillroll.operators import products as prod_ops
 from tillroll.operators import weekly as weekly_ops
 from tillroll.plans import product_jobs as jobs
@@ -24,6 +25,7 @@ CASES = [
     (jobs.weekly_revenue_by_entity, weekly_ops.WEEKLY_REVENUE_BY_ENTITY_SQL, False),
     (jobs.trailing_stats, weekly_ops.TRAILING_STATS_SQL, False),
     (jobs.anomaly_candidates, weekly_ops.ANOMALY_CANDIDATES_SQL, False),
+    (jobs.forecast_features, forecast_ops.FORECAST_FEATURES_SQL, True),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

@@ -3,8 +3,10 @@ import pytest
 from tillroll.operators import sales as ops
 from tillroll.plans import sales_jobs as jobs
 from tests.oracle import assert_same
+from tillroll.sources.sales_view import SALES_DETAIL_SQL
 
 CASES = [
+    (jobs.sales_detail_view, SALES_DETAIL_SQL, False),
     (jobs.overview, ops.OVERVIEW_SQL, False),
     (jobs.kpis_from_fact, ops.KPIS_FROM_FACT_SQL, False),
     (jobs.revenue_by_region, ops.REVENUE_BY_REGION_SQL, True),

@@ -196,3 +196,23 @@ def demand_forecast(units: DataFrame) -> DataFrame:
     rows += [(w, "future", None, baseline[(w, "future")], t, selected)
              for w, t in zip(future_weeks, boosted_future)]
     return spark.createDataFrame(rows, DEMAND_FORECAST_SCHEMA).orderBy("kind", "week_end")
+
+
+def _forecast_features_sql() -> str:
+    from tillroll.operators.weekly import WEEKLY_UNITS_SQL
+    return f"""
+WITH u AS ({WEEKLY_UNITS_SQL}),
+f AS (SELECT week_end, units::DOUBLE AS y, row_number() OVER w AS i,
+             lag(units::DOUBLE, 1) OVER w AS lag_1, lag(units::DOUBLE, 2) OVER w AS lag_2,
+             lag(units::DOUBLE, 4) OVER w AS lag_4, lag(units::DOUBLE, 8) OVER w AS lag_8,
+             avg(units::DOUBLE) OVER (w ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS rolling_4
+      FROM u WINDOW w AS (ORDER BY week_end)),
+k AS (SELECT *, count(*) OVER () AS n FROM f WHERE i > {max(LAGS)})
+SELECT week_end, y, lag_1, lag_2, lag_4, lag_8, rolling_4, month(week_end)::INT AS month,
+       weekofyear(week_end)::INT AS week,
+       (i - {max(LAGS)}) > n - least({MAX_HOLDOUT}, n // 4) AS is_holdout
+FROM k ORDER BY week_end
+"""
+
+
+FORECAST_FEATURES_SQL = _forecast_features_sql()
