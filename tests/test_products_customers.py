@@ -26,6 +26,7 @@ CASES = [
     (jobs.trailing_stats, weekly_ops.TRAILING_STATS_SQL, False),
     (jobs.anomaly_candidates, weekly_ops.ANOMALY_CANDIDATES_SQL, False),
     (jobs.forecast_features, forecast_ops.FORECAST_FEATURES_SQL, True),
+    (jobs.baseline_forecast, forecast_ops.BASELINE_FORECAST_SQL, True),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

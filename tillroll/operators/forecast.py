@@ -216,3 +216,32 @@ FROM k ORDER BY week_end
 
 
 FORECAST_FEATURES_SQL = _forecast_features_sql()
+
+
+def _baseline_forecast_sql() -> str:
+    from tillroll.operators.weekly import WEEKLY_UNITS_SQL
+    return f"""
+WITH RECURSIVE u AS ({WEEKLY_UNITS_SQL}),
+s AS (SELECT list(units::DOUBLE ORDER BY week_end) AS ys, list(week_end ORDER BY week_end) AS ws,
+             count(*) AS n FROM u),
+p AS (SELECT ys, ws, n, least({MAX_HOLDOUT}, (n - {max(LAGS)}) // 4) AS h FROM s
+      WHERE n - {max(LAGS)} >= {MIN_FEATURE_ROWS}),
+hold(step, w, pred) AS (
+  SELECT 1, ys[n - h - 3:n - h], list_avg(ys[n - h - 3:n - h]) FROM p
+  UNION ALL
+  SELECT step + 1, list_append(w[2:4], pred), list_avg(list_append(w[2:4], pred))
+  FROM hold, p WHERE step < h),
+fut(step, w, pred) AS (
+  SELECT 1, ys[n - 3:n], list_avg(ys[n - 3:n]) FROM p
+  UNION ALL
+  SELECT step + 1, list_append(w[2:4], pred), list_avg(list_append(w[2:4], pred))
+  FROM fut WHERE step < {HORIZON})
+SELECT ws[n - h + step] AS week_end, 'holdout' AS kind, ys[n - h + step] AS actual, pred AS prediction
+FROM hold, p
+UNION ALL
+SELECT (ws[n] + 7 * step)::DATE, 'future', NULL::DOUBLE, pred FROM fut, p
+ORDER BY kind, week_end
+"""
+
+
+BASELINE_FORECAST_SQL = _baseline_forecast_sql()
