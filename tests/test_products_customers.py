@@ -27,6 +27,7 @@ CASES = [
     (jobs.anomaly_candidates, weekly_ops.ANOMALY_CANDIDATES_SQL, False),
     (jobs.forecast_features, forecast_ops.FORECAST_FEATURES_SQL, True),
     (jobs.baseline_forecast, forecast_ops.BASELINE_FORECAST_SQL, True),
+    (jobs.forecast_metrics, forecast_ops.FORECAST_METRICS_SQL, False),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

@@ -245,3 +245,10 @@ ORDER BY kind, week_end
 
 
 BASELINE_FORECAST_SQL = _baseline_forecast_sql()
+
+FORECAST_METRICS_SQL = f"""
+SELECT 'baseline' AS model, count(*)::INT AS holdout_weeks, avg(abs(actual - prediction)) AS mae,
+       sqrt(avg((actual - prediction) * (actual - prediction))) AS rmse,
+       100.0 * avg(CASE WHEN actual <> 0 THEN abs(actual - prediction) / abs(actual) END) AS mape_pct
+FROM ({BASELINE_FORECAST_SQL}) WHERE kind = 'holdout' HAVING count(*) > 0
+"""
