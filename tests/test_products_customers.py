@@ -28,6 +28,7 @@ CASES = [
     (jobs.forecast_features, forecast_ops.FORECAST_FEATURES_SQL, True),
     (jobs.baseline_forecast, forecast_ops.BASELINE_FORECAST_SQL, True),
     (jobs.forecast_metrics, forecast_ops.FORECAST_METRICS_SQL, False),
+    (jobs.baseline_forecast_by_category, forecast_ops.BASELINE_FORECAST_BY_CATEGORY_SQL, False),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

@@ -252,3 +252,42 @@ SELECT 'baseline' AS model, count(*)::INT AS holdout_weeks, avg(abs(actual - pre
        100.0 * avg(CASE WHEN actual <> 0 THEN abs(actual - prediction) / abs(actual) END) AS mape_pct
 FROM ({BASELINE_FORECAST_SQL}) WHERE kind = 'holdout' HAVING count(*) > 0
 """
+
+
+def _baseline_forecast_by_category_sql() -> str:
+    from tillroll.sources.sales_view import SALES_DETAIL_SQL
+    return f"""
+WITH RECURSIVE s0 AS ({SALES_DETAIL_SQL}),
+b AS (SELECT category, min(date) AS lo, max(date) AS hi FROM s0 GROUP BY category),
+w AS (SELECT category, (date + (7 - isodow(date))::INT)::DATE AS week_end, sum(quantity) AS units
+      FROM s0 GROUP BY 1, 2),
+sp AS (SELECT category, g::DATE AS week_end
+       FROM (SELECT category, min(week_end) AS a, max(week_end) AS z FROM w GROUP BY 1),
+       generate_series(a, z, INTERVAL 7 DAY) t(g)),
+u AS (SELECT sp.category, sp.week_end, coalesce(w.units, 0) AS units
+      FROM sp LEFT JOIN w USING (category, week_end) JOIN b USING (category)
+      WHERE sp.week_end - 6 >= b.lo AND sp.week_end <= b.hi),
+s AS (SELECT category, list(units::DOUBLE ORDER BY week_end) AS ys, list(week_end ORDER BY week_end) AS ws,
+             count(*) AS n FROM u GROUP BY category),
+p AS (SELECT category, ys, ws, n, least({MAX_HOLDOUT}, (n - {max(LAGS)}) // 4) AS h FROM s
+      WHERE n - {max(LAGS)} >= {MIN_FEATURE_ROWS}),
+hold(category, step, w, pred) AS (
+  SELECT category, 1, ys[n - h - 3:n - h], list_avg(ys[n - h - 3:n - h]) FROM p
+  UNION ALL
+  SELECT hold.category, step + 1, list_append(w[2:4], pred), list_avg(list_append(w[2:4], pred))
+  FROM hold JOIN p ON hold.category = p.category WHERE step < p.h),
+fut(category, step, w, pred) AS (
+  SELECT category, 1, ys[n - 3:n], list_avg(ys[n - 3:n]) FROM p
+  UNION ALL
+  SELECT category, step + 1, list_append(w[2:4], pred), list_avg(list_append(w[2:4], pred))
+  FROM fut WHERE step < {HORIZON})
+SELECT p.category, ws[n - h + step] AS week_end, 'holdout' AS kind, ys[n - h + step] AS actual, pred AS prediction
+FROM hold JOIN p ON hold.category = p.category
+UNION ALL
+SELECT p.category, (ws[n] + 7 * step)::DATE, 'future', NULL::DOUBLE, pred
+FROM fut JOIN p ON fut.category = p.category
+ORDER BY category, kind, week_end
+"""
+
+
+BASELINE_FORECAST_BY_CATEGORY_SQL = _baseline_forecast_by_category_sql()
