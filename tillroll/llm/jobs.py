@@ -6,12 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillroll.llm import mixing, packing, quality, simhash
-from tillroll.session import checkpoint_root
+from tillroll.llm import html_text, layouts, mixing, neighbours, packing, quality, simhash, training_order, url_filters, warc
+from tillroll.session import checkpoint_root, fresh_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_TOKEN = 1
 SOURCE_WEIGHTS = [1, 2, 3]
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"),
+             ("net/fr/", "block")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +48,38 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's address."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, action string")
+    judged = url_filters.judge_urls(_table(spark, folder, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, F.col("vec_id") % 100 == 0).select("query_id", "rank", "vec_id", "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to seekable WARC bundles and reads the archives back."""
+    pages = _table(spark, folder, "pages")
+    index = warc.write_bundles(pages, fresh_folder(spark, "warc"))
+    return warc.read_bundles(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    trees = html_text.fit(layouts.annotated_pages(spark, html_text.TRAINING_PAGES))
+    return html_text.main_texts(pages, trees).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def ordered_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents as token shards in shuffled order and returns where each piece of a document lies."""
+    documents = _table(spark, folder, "documents")
+    _, pieces = training_order.write_shards(documents, fresh_folder(spark, "shards"), tokenizer_file(), END_TOKEN)
+    return pieces

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tillroll.llm.tokens import TokenIds
+from tillroll.llm.tokens import encode
 
 SEQUENCE_LENGTH = 2048
 
@@ -39,11 +39,10 @@ def pack(documents: DataFrame, tokenizer_file: str, end_token: int, key: str = "
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("the longest sequence must be a power of two")
-    encoder = TokenIds(tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, bounds = encoder.encode(batch.column(1), end_token)
+            ids, bounds = encode(tokenizer_file, batch.column(1), end_token)
             rows, starts, lengths, sums, pieces = [], [], [], [], []
             for row, (at, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
                 start = at

@@ -3,58 +3,73 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-WORDS_AT_ONCE = 50_000
+WORDS_AT_ONCE = 20_000
+MOST_WORDS = 600_000  # kept between batches; about 100 MB
 
 
-@lru_cache(maxsize=4)
-def _load(path: str) -> tuple[Tokenizer, bool]:
-    """The tokenizer, and whether it drops white space, so that words can be encoded one by one."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks of an executor already use its cores
-    tokenizer = Tokenizer.from_file(path)
-    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-    return tokenizer, ids(" a\n\tb, c ") == ids("a") + ids("b,") + ids("c")
+class Vocabulary:
+    """A tokenizer and the ids of the words it has met.
 
-
-class TokenIds:
-    """Encodes text columns; the file must exist on every executor under the same path."""
+    Encoding word by word is exact only if the tokenizer drops white space; ``by_word`` says so.  Otherwise the "words"
+    are whole texts.
+    """
 
     def __init__(self, path: str) -> None:
-        self.path = path
-
-    def encode(self, texts: pa.Array, end_token: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the column in one array (unsigned 32-bit), each text followed by ``end_token``, and its bounds.
-
-        Where the tokenizer drops white space, each distinct word of the batch is encoded once.
-        """
-        tokenizer, by_word = _load(self.path)
-        texts = pc.fill_null(texts.cast(pa.string()), "")
-        parts = pc.ascii_split_whitespace(texts) if by_word else pa.ListArray.from_arrays(
-            np.arange(len(texts) + 1, dtype=np.int32), texts)
-        coded = parts.flatten().dictionary_encode()
-        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for at in range(0, len(coded.dictionary), WORDS_AT_ONCE):
-            some = tokenizer.encode_batch_fast(
-                coded.dictionary[at:at + WORDS_AT_ONCE].to_pylist(), add_special_tokens=False)
-            found = [x.ids for x in some]
-            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, sizes[-1].sum()))
-        ids, sizes = np.concatenate([*ids, [end_token]]).astype(np.uint32), np.concatenate([*sizes, [1]])
-        firsts = np.cumsum(sizes) - sizes
-
-        # The word numbers of all texts, with the end token's number after each text.
-        counts = pc.list_value_length(parts).to_numpy(zero_copy_only=False)
-        order = np.insert(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.cumsum(counts),
-                          len(sizes) - 1)
-        lengths = sizes[order]
-        ends = np.cumsum(lengths)
-        flat = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(firsts[order] - (ends - lengths), lengths)]
-        last = np.cumsum(counts + 1) - 1
-        return flat, np.append(0, ends[last]) if len(last) else np.zeros(1, np.int64)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks of an executor already use its cores
+        self.tokenizer = Tokenizer.from_file(path)
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.by_word = ids(" a\n\tb, c ") == ids("a") + ids("b,") + ids("c")
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.ids, self.ends = array("I"), array("q", [0])
+
+    def numbers(self, words: list[str]) -> np.ndarray:
+        if len(self.number) + len(words) > MOST_WORDS or not self.by_word:
+            self.forget()
+        new = [word for word in words if word not in self.number]
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            some = new[at:at + WORDS_AT_ONCE]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.ids.extend(found.ids)
+                self.number[word] = len(self.ends) - 1
+                self.ends.append(len(self.ids))
+        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+
+
+@lru_cache(maxsize=2)
+def vocabulary(path: str) -> Vocabulary:
+    """One for each worker process."""
+    return Vocabulary(path)
+
+
+def encode(path: str, texts: pa.Array, end_token: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the column in one array (unsigned 32-bit), each text followed by ``end_token``, and the texts' bounds.
+
+    ``path`` names a tokenizer file that every executor has.  Each distinct word is encoded once.
+    """
+    known = vocabulary(path)
+    texts = pc.fill_null(texts.cast(pa.string()), "")
+    parts = pc.ascii_split_whitespace(texts) if known.by_word else pa.ListArray.from_arrays(
+        np.arange(len(texts) + 1, dtype=np.int32), texts)
+    coded = parts.flatten().dictionary_encode()
+    numbers = known.numbers(coded.dictionary.to_pylist())
+    ids, ends = np.append(np.array(known.ids), np.uint32(end_token)), np.array(known.ends)
+    firsts, sizes = np.append(ends[numbers], len(ids) - 1), np.append(ends[numbers + 1] - ends[numbers], 1)
+
+    # The distinct words' places in the order of the texts; the last one stands for the end token.
+    counts = pc.list_value_length(parts).to_numpy(zero_copy_only=False)
+    order = np.insert(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.cumsum(counts), len(sizes) - 1)
+    lengths = sizes[order]
+    after = np.cumsum(lengths)
+    flat = ids[np.arange(after[-1] if len(after) else 0) + np.repeat(firsts[order] - (after - lengths), lengths)]
+    return flat, np.append(0, after[np.cumsum(counts + 1) - 1]) if len(counts) else np.zeros(1, np.int64)
