@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from array import array
 from functools import lru_cache
+from itertools import accumulate, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -12,37 +13,46 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 WORDS_AT_ONCE = 20_000
-MOST_WORDS = 600_000  # kept between batches; about 100 MB
+MOST_WORDS = 1_000_000  # kept between batches; about 150 MB
 
 
 class Vocabulary:
     """A tokenizer and the ids of the words it has met.
 
-    Encoding word by word is exact only if the tokenizer drops white space; ``by_word`` says so.  Otherwise the "words"
-    are whole texts.
+    Encoding word by word is exact only if the tokenizer drops white space and never joins letters with stops; ``by_word``
+    says so.  Otherwise the "words" are whole texts.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks of an executor already use its cores
         self.tokenizer = Tokenizer.from_file(path)
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
-        self.by_word = ids(" a\n\tb, c ") == ids("a") + ids("b,") + ids("c")
+        cut = self.tokenizer.pre_tokenizer
+        self.by_word = bool(cut) and [x for x, _ in cut.pre_tokenize_str("ab., c.d")] == ["ab", ".,", "c", ".", "d"]
+        self.any_case = ids("ABC aBc") == ids("abc abc")
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
         self.ids, self.ends = array("I"), array("q", [0])
 
+    def parts(self, texts: pa.Array) -> pa.ListArray:
+        """The texts' words, with stops and commas after a letter apart, or the texts themselves."""
+        if not self.by_word:
+            return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
+        texts = pc.ascii_lower(texts) if self.any_case else texts
+        return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([A-Za-zß-öø-ÿ])([.,])", r"\1 \2"))
+
     def numbers(self, words: list[str]) -> np.ndarray:
         if len(self.number) + len(words) > MOST_WORDS or not self.by_word:
             self.forget()
         new = [word for word in words if word not in self.number]
         for at in range(0, len(new), WORDS_AT_ONCE):
             some = new[at:at + WORDS_AT_ONCE]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.ids.extend(found.ids)
-                self.number[word] = len(self.ends) - 1
-                self.ends.append(len(self.ids))
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            self.number.update(zip(some, count(len(self.number))))
+            self.ids.extend(chain.from_iterable(found))
+            self.ends.extend(accumulate(map(len, found[1:]), initial=self.ends[-1] + len(found[0])))
         return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
 
 
@@ -59,8 +69,7 @@ def encode(path: str, texts: pa.Array, end_token: int) -> tuple[np.ndarray, np.n
     """
     known = vocabulary(path)
     texts = pc.fill_null(texts.cast(pa.string()), "")
-    parts = pc.ascii_split_whitespace(texts) if known.by_word else pa.ListArray.from_arrays(
-        np.arange(len(texts) + 1, dtype=np.int32), texts)
+    parts = known.parts(texts)
     coded = parts.flatten().dictionary_encode()
     numbers = known.numbers(coded.dictionary.to_pylist())
     ids, ends = np.append(np.array(known.ids), np.uint32(end_token)), np.array(known.ends)

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -141,15 +142,15 @@ def write_shards(documents: DataFrame, folder: str, tokenizer_file: str, end_tok
             start = np.maximum(sequence * length, first[row])
             end = np.minimum((sequence + 1) * length, first[row] + sizes[row])
             ids, a, b = batch.column(2).to_pylist(), start - first[row], end - first[row]
-            slot = layout.slots(sequence)
+            slot, pack = layout.slots(sequence), zstandard.ZstdCompressor().compress
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), pa.array(a), pa.array(b - a), pa.array(slot),
                  pa.array(start - sequence * length), pa.array(slot // per_shard),
-                 pa.array([ids[r][2 * i:2 * j] for r, i, j in zip(row.tolist(), a.tolist(), b.tolist())], pa.binary())],
+                 pa.array([pack(ids[r][2 * i:2 * j]) for r, i, j in zip(row.tolist(), a.tolist(), b.tolist())], pa.binary())],
                 [key, *PLACES, "ids"])
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, file = -1, None
+        number, file, unpack = -1, None, zstandard.ZstdDecompressor().decompress
         for batch in batches:
             offsets, shards, parts = (batch.column(i).to_pylist() for i in (4, 5, 6))
             for offset, shard, data in zip(offsets, shards, parts):
@@ -157,7 +158,7 @@ def write_shards(documents: DataFrame, folder: str, tokenizer_file: str, end_tok
                     if file:
                         file.finish()
                     number, file = shard, Shard(layout, shard, end_token)
-                file.add(data, offset)
+                file.add(unpack(data), offset)
             yield batch.select([key, *PLACES])
         if file:
             file.finish()
