@@ -247,14 +247,15 @@ def judge(documents: DataFrame, groups: DataFrame, models: DataFrame,
           lang: str = "lang", source: str = "source") -> DataFrame:
     """Documents that carry ``STATISTICS`` with ``base_failed``, ``distance2`` and ``kept``."""
     helpers = [*PARTS, *(c for c in models.columns if c != "scope")]
-    own = F.struct(*(documents[f"`{c}`"] for c in documents.columns)).alias("_own")
-    known = groups.join(models, "scope", "left")
+    results = ["base_failed", "distance2", "kept"]
+    own = F.struct(*(documents[f"`{c}`"] for c in documents.columns if c not in results)).alias("_own")
+    known = measured(groups.join(models, "scope", "left"))
     rows = documents.select(own, breaks_limits().alias("base_failed"), *(c.alias(p) for p, c in _vector().items()))
     rows = rows.join(known, F.col(f"_own.`{lang}`").eqNullSafe(F.col("_lang"))
                      & F.col(f"_own.`{source}`").eqNullSafe(F.col("_source")), "left")
     judged = _with_distance(rows).drop(*helpers)
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance2") <= MAX_DISTANCE2, F.lit(True))
-    return judged.select("_own.*", "base_failed", "distance2", kept.alias("kept"))
+    return judged.withColumn("kept", kept).select("_own.*", *results)
 
 
 def quality_verdicts(documents: DataFrame, text: str = "text", lang: str = "lang",
