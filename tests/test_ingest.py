@@ -165,3 +165,14 @@ def test_star_round_trip_and_refusal(spark, sf_small, tmp_path):
     assert star_ops.orphan_keys(fact, dims).count() == 0
     with pytest.raises(ValueError, match="already holds rows"):
         star_ops.write_star(snapshot, target)
+
+
+def test_csv_files_with_another_column_order_are_refused(spark, tmp_path):
+    from tillroll.sources.tables import REQUIRED_LINE_COLUMNS, read_landed_lines
+    columns = list(REQUIRED_LINE_COLUMNS)
+    (tmp_path / "a.csv").write_text(",".join(columns) + "\n" + ",".join(columns) + "\n")
+    assert read_landed_lines(spark, str(tmp_path)).count() == 1
+    swapped = [columns[1], columns[0], *columns[2:]]
+    (tmp_path / "b.csv").write_text(",".join(swapped) + "\n" + ",".join(swapped) + "\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_landed_lines(spark, str(tmp_path)).collect()

@@ -22,6 +22,8 @@ CASES = [
     (jobs.histogram_lines, cust_ops.HISTOGRAM_LINES_SQL, True),
     (jobs.histogram_rfm, cust_ops.HISTOGRAM_RFM_SQL, True),
     (jobs.weekly_units, weekly_ops.WEEKLY_UNITS_SQL, True),
+    (jobs.weekly_units_by_region, weekly_ops.WEEKLY_UNITS_BY_REGION_SQL, False),
+    (jobs.products_bought_together, prod_ops.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     (jobs.weekly_revenue_by_entity, weekly_ops.WEEKLY_REVENUE_BY_ENTITY_SQL, False),
     (jobs.trailing_stats, weekly_ops.TRAILING_STATS_SQL, False),
     (jobs.anomaly_candidates, weekly_ops.ANOMALY_CANDIDATES_SQL, False),

@@ -78,8 +78,19 @@ def test_recommendation_validation(spark):
             ("r3", "q", '  {"recommendation": " Review slow movers with store managers. "}  '),
             ("r4", "q", '{"recommendation": 5}'), ("r5", "q", '{"advice": "x"}'),
             ("r6", "q", None), ("r7", "q", '{"recommendation": "   "}'),
-            ("r8", "q", '{"recommendation": "ok"} trailing'), ("r9", "q", '["recommendation"]')]
+            ("r8", "q", '{"recommendation": "ok"} trailing'), ("r9", "q", '["recommendation"]'),
+            ("r10", "q", '{"recommendation": "ok"}]'), ("r11", "q", '{"recommendation": "ok"}}'),
+            ("r12", "q", '{"recommendation": "ok"}] and more')]
     recs = spark.createDataFrame(rows, "rec_id string, question_id string, content string")
     got = {r.rec_id: (r.valid, r.recommendation) for r in ops.validate_recommendations(recs).collect()}
     assert got["r3"] == (True, " Review slow movers with store managers. ")
     assert all(not got[k][0] and got[k][1] is None for k in got if k != "r3")
+
+
+def test_every_question_gets_an_answer(spark, sf_small):
+    from tillroll.plans import report
+    from tillroll.sources.tables import read_table
+    answers = report.answer_questions(spark, sf_small).collect()
+    asked = {r.question_id for r in read_table(spark, sf_small, "questions").collect()}
+    assert {r.question_id for r in answers} == asked and len(answers) == len(asked)
+    assert all(r.answer for r in answers)

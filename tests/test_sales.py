@@ -54,3 +54,10 @@ def test_rollup_reconciles_with_overview(spark, sf_small):
     by_region = ops.rollup(s, "region").collect()
     assert sum(r.revenue for r in by_region) == total
     assert sum(r.orders for r in by_region) >= ops.overview(s).collect()[0].orders
+
+
+def test_views_hold_their_tables(spark, sf_small):
+    from tillroll.plans import sales_jobs
+    for row in sales_jobs.registered_views(spark, sf_small).collect():
+        table = spark.table(row.view_name)
+        assert (table.columns, table.count()) == (row["columns"], row.rows)

@@ -35,7 +35,6 @@ N_INIT = 10
 SEED = 42
 SILHOUETTE_SAMPLE = 2000
 FEATURES = ["recency", "frequency", "monetary"]
-ROWS_PER_PARTITION = 200_000
 
 
 def rfm_features(rfm_df: DataFrame) -> DataFrame:
@@ -60,6 +59,8 @@ def _silhouette(pdf: pd.DataFrame) -> pd.DataFrame:
     d = np.sqrt(np.maximum(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1), 0.0))
     values = np.zeros(len(x))
     clusters = np.unique(labels)
+    if len(clusters) < 2:  # all sampled customers share a cluster
+        return pd.DataFrame({"k": [int(pdf["k"].iloc[0])], "silhouette": [0.0]})
     for i in range(len(x)):
         own = labels == labels[i]
         if own.sum() <= 1:
@@ -230,11 +231,7 @@ def fit_candidates(features: DataFrame, n_init: int = N_INIT, seed: int = SEED):
     if n < MIN_CUSTOMERS:
         return spark.createDataFrame([], schema), {}
     ks = list(range(2, min(K_MAX, n - 1, distinct_rows) + 1))
-    # Small feature tables are scanned in few partitions: each step is a job,
-    # and its cost is then scheduling, not data.
-    parts = max(1, min(features.rdd.getNumPartitions(), n // ROWS_PER_PARTITION + 1))
-    features = features.select("customer_id", *[f"z_{c}" for c in FEATURES]) \
-        .coalesce(parts).persist()
+    features = features.select("customer_id", *[f"z_{c}" for c in FEATURES]).persist()
     grid = [(k, i) for k in ks for i in range(n_init)]
     fitted = _final_inertia(features, _lloyd(features, _seed_centers(features, grid, seed)))
     models, inertia = {}, {}
@@ -244,7 +241,7 @@ def fit_candidates(features: DataFrame, n_init: int = N_INIT, seed: int = SEED):
             continue
         cost, i = min(options)
         centers, _, sizes = fitted[(k, i)]
-        if sum(1 for size in sizes if size > 0) >= 2:
+        if sum(1 for size in sizes if size > 0) == k:
             models[k], inertia[k] = CentroidModel(centers), float(cost)
     if not models:
         features.unpersist()

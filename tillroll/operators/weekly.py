@@ -68,6 +68,17 @@ WHERE sp.week_end - 6 >= b.lo AND sp.week_end <= b.hi ORDER BY sp.week_end
 """
 
 
+WEEKLY_UNITS_BY_REGION_SQL = _S + """,
+b AS (SELECT region, min(date) AS lo, max(date) AS hi FROM s GROUP BY 1),
+w AS (SELECT region, (date + (7 - isodow(date))::INT)::DATE AS week_end, sum(quantity) AS units FROM s GROUP BY 1, 2),
+sp AS (SELECT region, g::DATE AS week_end FROM (SELECT region, min(week_end) AS a, max(week_end) AS z FROM w GROUP BY 1),
+       generate_series(a, z, INTERVAL 7 DAY) t(g))
+SELECT sp.region, sp.week_end, coalesce(w.units, 0)::BIGINT AS units
+FROM sp LEFT JOIN w USING (region, week_end) JOIN b USING (region)
+WHERE sp.week_end - 6 >= b.lo AND sp.week_end <= b.hi
+"""
+
+
 def entity_lines(sales: DataFrame, dimensions: list[str] = ANOMALY_DIMENSIONS) -> DataFrame:
     """Sales lines unpivoted to (dimension, entity, date, revenue), so every
     dimension's weekly series comes out of one aggregation."""

@@ -128,3 +128,13 @@ def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cluster_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return segment_ops.cluster_profiles(customer_segments(spark, base_dir))
+
+
+def weekly_units_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete-week unit series of every region, each within its own dates."""
+    return weekly_ops.weekly_series(sales_detail(spark, base_dir), "quantity", "units",
+                                    keys=["region"], bound_keys=["region"])
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return product_ops.products_bought_together(sales_detail(spark, base_dir))

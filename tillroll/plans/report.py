@@ -63,7 +63,7 @@ def evaluation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     sales = sales_detail(spark, base_dir)
 
     def section(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.to_json(F.collect_list(F.struct("*"))).alias("content")) \
+        return df.agg(F.to_json(F.collect_list(F.struct("*")), {"ignoreNullFields": "false"}).alias("content")) \
             .select(F.lit(name).alias("section"), "content")
 
     provenance = sales.agg(F.array_sort(F.collect_set("source")).alias("sources"),
@@ -79,9 +79,13 @@ def evaluation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     else:
         profiles = spark.createDataFrame([], "cluster int, customers bigint")
     forecast = forecast_ops.demand_forecast(weekly_ops.weekly_units(sales))
-    metrics = forecast.where("kind = 'holdout'").groupBy("selected_model").agg(
-        F.avg(F.abs(F.col("actual") - F.col("baseline"))).alias("baseline_mae"),
-        F.avg(F.abs(F.col("actual") - F.col("boosted"))).alias("boosted_mae"))
+    errors = []
+    for model in ["baseline", "boosted"]:
+        miss = F.abs(F.col("actual") - F.col(model))
+        errors += [F.avg(miss).alias(f"{model}_mae"), F.sqrt(F.avg(miss * miss)).alias(f"{model}_rmse"),
+                   (100 * F.avg(F.try_divide(miss, F.abs(F.col("actual"))))).alias(f"{model}_mape")]
+    metrics = forecast.where("kind = 'holdout'").groupBy("selected_model").agg(*errors)
+    anomalies = _anomalies(sales).persist()
     parts = [
         section("provenance", provenance),
         section("overview", sales_ops.overview(sales)),
@@ -89,7 +93,8 @@ def evaluation_report(spark: SparkSession, base_dir: str) -> DataFrame:
         section("cluster_profiles", profiles),
         section("forecast_metrics", metrics),
         section("forecast_future", forecast.where("kind = 'future'")),
-        section("anomaly_summary", anomaly_ops.anomaly_summary(_anomalies(sales))),
+        section("anomaly_summary", anomaly_ops.anomaly_summary(anomalies)),
+        section("anomalies", anomalies),
     ]
     out = parts[0]
     for p in parts[1:]:

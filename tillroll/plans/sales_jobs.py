@@ -7,11 +7,13 @@ be scheduled as a job, timed, or compared with its SQL statement.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.operators import sales as ops
 from tillroll.sources.sales_view import sales_detail
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_star, read_table
 
 
 def sales_detail_view(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,3 +96,15 @@ def monthly_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_change_by_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.monthly_change_by_dimension(sales_detail(spark, base_dir))
+
+
+def registered_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registers the star tables and the sales view for SQL users and lists
+    them with their columns and rows."""
+    views = {**read_star(spark, base_dir), "sales_detail": sales_detail(spark, base_dir)}
+    listed = []
+    for name, table in views.items():
+        table.createOrReplaceTempView(name)
+        listed.append(table.agg(F.count("*").alias("rows")).select(
+            F.lit(name).alias("view_name"), F.array(*(F.lit(c) for c in table.columns)).alias("columns"), "rows"))
+    return reduce(DataFrame.unionByName, listed)

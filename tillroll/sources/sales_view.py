@@ -2,9 +2,9 @@
 
 Each fact line is joined to its date, product, location and campaign
 attributes; the customer dimension only decides whether the line is kept.
-Dimensions are broadcast after their size has been measured, so the fact
-table — by far the largest and skewed towards one hot SKU — is never
-shuffled for this join.
+Spark broadcasts the dimensions as long as their size in bytes is below the
+session's threshold, so the fact table, by far the largest and skewed towards
+one hot SKU, is then not shuffled for this join.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.joins import broadcast_small
 from tillroll.sources.tables import read_star
 
 SALES_DETAIL_COLUMNS = [
@@ -47,20 +46,13 @@ def build_sales_detail(fact: DataFrame, dim_date: DataFrame, dim_customer: DataF
     keys are unique, so the customer join is written as a semi join: it
     filters and adds no column.
     """
-    dims = broadcast_small({
-        "date": dim_date.select("date_id", "date"),
-        "customer": dim_customer.select("customer_id"),
-        "product": dim_product.select("product_id", "product_name", "brand", "category"),
-        "location": dim_location.select("location_id", "store", "city", "state", "region"),
-        "promotion": dim_promotion.select("promotion_id", "campaign"),
-    })
     detail = (
         fact
-        .join(dims["date"], "date_id")
-        .join(dims["customer"], "customer_id", "left_semi")
-        .join(dims["product"], "product_id")
-        .join(dims["location"], "location_id")
-        .join(dims["promotion"], "promotion_id")
+        .join(dim_date.select("date_id", "date"), "date_id")
+        .join(dim_customer.select("customer_id"), "customer_id", "left_semi")
+        .join(dim_product.select("product_id", "product_name", "brand", "category"), "product_id")
+        .join(dim_location.select("location_id", "store", "city", "state", "region"), "location_id")
+        .join(dim_promotion.select("promotion_id", "campaign"), "promotion_id")
     )
     return detail.select(*SALES_DETAIL_COLUMNS)
 

@@ -142,10 +142,12 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     header).  All columns are text so identifiers keep leading zeros and a
     malformed number is judged by the validation rules, not by the reader.
     A missing required column fails the run and names every missing column.
+    CSV files of one folder must have the same header: a file whose columns
+    differ or stand in another order fails the run instead of being misread.
     """
-    if path.endswith(".csv") or os.path.isdir(path) and not path.endswith(".parquet"):
-        raw = (spark.read.option("header", "true").option("mode", "PERMISSIVE")
-               .csv(path))
+    if not path.endswith(".parquet"):
+        names = spark.read.option("header", "true").csv(path).schema
+        raw = spark.read.option("header", "true").option("enforceSchema", "false").schema(names).csv(path)
         raw = raw.selectExpr("*", "_metadata.file_path AS file_name") \
             if "file_name" not in raw.columns else raw
     else:
