@@ -8,8 +8,9 @@ from tillroll.functions.columns import title_case
 from tillroll.operators import ingest as ops
 from tillroll.operators import profile as profile_ops
 from tillroll.operators import star as star_ops
+from tillroll.operators.ingest_run import PROFILES, write_run
 from tillroll.plans import ingest_jobs as jobs
-from tillroll.sources.tables import POS_LINES
+from tillroll.sources.tables import POS_LINES, REQUIRED_LINE_COLUMNS, read_landed_lines
 
 CASES = [
     (jobs.ingest_pos_files, ops.INGEST_POS_FILES_SQL),
@@ -140,7 +141,6 @@ def test_rejected_file_writes_nothing(spark):
 
 
 def test_missing_required_column_is_named(spark, tmp_path):
-    from tillroll.sources.tables import read_landed_lines
     path = os.path.join(tmp_path, "only_date.parquet")
     spark.createDataFrame([("2024-01-01",)], "date string").write.parquet(path)
     with pytest.raises(ValueError, match="Missing required columns: brand"):
@@ -167,12 +167,51 @@ def test_star_round_trip_and_refusal(spark, sf_small, tmp_path):
         star_ops.write_star(snapshot, target)
 
 
-def test_csv_files_with_another_column_order_are_refused(spark, tmp_path):
-    from tillroll.sources.tables import REQUIRED_LINE_COLUMNS, read_landed_lines
+def test_failed_star_load_leaves_no_target(spark, sf_small, tmp_path, monkeypatch):
+    snapshot = jobs.ingest_pos_files(spark, sf_small)
+    target = tmp_path / "star"
+    tables = star_ops.star_dimensions(snapshot)
+    broken = tables | {"dim_product": tables["dim_product"].select(F.raise_error(F.lit("disk lost")).alias("x"))}
+    with monkeypatch.context() as patch:
+        patch.setattr(star_ops, "star_dimensions", lambda _: broken)
+        with pytest.raises(Exception, match="disk lost"):
+            star_ops.write_star(snapshot, str(target))
+    assert not list(tmp_path.iterdir())
+    assert star_ops.write_star(snapshot, str(target))["fact_sales"] == snapshot.count()
+
+
+def test_contradicting_or_empty_snapshots_are_refused(spark, tmp_path):
+    rows = [_line(), _line(file_name="landing/2024-01-03/b.csv")]
+    for snapshot in (ops.accepted_lines(_frame(spark, rows)), ops.accepted_lines(_frame(spark, []))):
+        with pytest.raises(star_ops.SnapshotRefused):
+            star_ops.write_star(snapshot, str(tmp_path / "star"))
+    assert not list(tmp_path.iterdir())
+
+
+def test_run_writes_snapshot_audit_and_profile(spark, tmp_path):
+    rows = [_line(), _line(), _line(file_name="landing/2024-01-03/b.csv", quantity="0")]
+    target = str(tmp_path / "run")
+    rejected = write_run(_frame(spark, rows), target)
+    assert [tuple(r) for r in rejected.collect()] == [("landing/2024-01-03/b.csv", "invalid_row")]
+    assert sorted(x.name for x in (tmp_path / "run").iterdir()) == sorted(["snapshot", "audit", *PROFILES])
+    assert spark.read.parquet(f"{target}/snapshot").count() == 1
+    audit = {r.file_name: (r.input_rows, r.output_rows) for r in spark.read.parquet(f"{target}/audit").collect()}
+    assert audit == {GOOD["file_name"]: (2, 1), "landing/2024-01-03/b.csv": (1, 0)}
+    with pytest.raises(FileExistsError):
+        write_run(_frame(spark, rows), target)
+    assert [x.name for x in tmp_path.iterdir()] == ["run"]
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
     columns = list(REQUIRED_LINE_COLUMNS)
-    (tmp_path / "a.csv").write_text(",".join(columns) + "\n" + ",".join(columns) + "\n")
-    assert read_landed_lines(spark, str(tmp_path)).count() == 1
-    swapped = [columns[1], columns[0], *columns[2:]]
-    (tmp_path / "b.csv").write_text(",".join(swapped) + "\n" + ",".join(swapped) + "\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        read_landed_lines(spark, str(tmp_path)).collect()
+    swapped = [columns[1], columns[0], "revenue", *columns[2:]]
+    for name, header in (("a b.csv", columns), ("b.csv", swapped)):
+        values = [f"{column} of {name}" for column in header]
+        (tmp_path / name).write_text(",".join(header) + "\n" + ",".join(values) + "\n")
+    lines = read_landed_lines(spark, str(tmp_path)).orderBy("line_id").collect()
+    assert [(r.line_id, r.transaction_id, r.source, r.revenue) for r in lines] == [
+        ("line_id of a b.csv", "transaction_id of a b.csv", "source of a b.csv", None),
+        ("line_id of b.csv", "transaction_id of b.csv", "source of b.csv", "revenue of b.csv")]
+    (tmp_path / "c.csv").write_text(",".join(columns[2:]) + "\n")
+    with pytest.raises(ValueError, match="Missing required columns: line_id, transaction_id"):
+        read_landed_lines(spark, str(tmp_path))

@@ -307,12 +307,17 @@ def accepted_lines(raw: DataFrame, verdicts: DataFrame | None = None,
     return clean_lines(kept).select(*CLEAN_COLUMNS)
 
 
-def ingest_audit(raw: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-    """One audit record per landed file."""
+def ingest_audit(raw: DataFrame, rows: DataFrame | None = None, verdicts: DataFrame | None = None,
+                 snapshot: DataFrame | None = None) -> DataFrame:
+    """One audit record per landed file.  Verdicts and snapshot are worked out
+    here unless they are at hand."""
     if rows is None:
         rows = judged_rows(raw)
-    verdicts = file_verdicts(raw, rows)
-    sources = accepted_lines(raw, verdicts, rows).groupBy("file_name").agg(
+    if verdicts is None:
+        verdicts = file_verdicts(raw, rows)
+    if snapshot is None:
+        snapshot = accepted_lines(raw, verdicts, rows)
+    sources = snapshot.groupBy("file_name").agg(
         F.array_sort(F.collect_set("source")).alias("_sources"))
     accepted = F.col("reason").isNull()
     return verdicts.join(sources, "file_name", "left").select(

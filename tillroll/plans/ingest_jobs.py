@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import ingest as ops
 from tillroll.operators import profile as profile_ops
 from tillroll.operators import star as star_ops
+from tillroll.operators.ingest_run import write_run
+from tillroll.session import fresh_folder
+from tillroll.sources.publish import stored
 from tillroll.sources.sales_view import sales_detail
 from tillroll.sources.tables import read_landed_lines, read_star, table_path
 
@@ -17,7 +20,10 @@ def _landed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_pos_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.accepted_lines(_landed(spark, base_dir))
+    """A whole ingestion run into a new folder below the checkpoint root; returns its snapshot."""
+    target = fresh_folder(spark, "ingestion")
+    write_run(_landed(spark, base_dir), target)
+    return spark.read.parquet(f"{target}/snapshot")
 
 
 def ingest_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,7 +67,14 @@ def build_date_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star_ops.star_fact(_snapshot(spark, base_dir))
+    """Loads the accepted lines into a new star below the checkpoint root; returns its fact table, empty if refused."""
+    target = fresh_folder(spark, "star")
+    with stored(_snapshot(spark, base_dir), "snapshot") as snapshot:
+        try:
+            star_ops.write_star(snapshot, target)
+        except star_ops.SnapshotRefused:
+            return spark.createDataFrame([], star_ops.star_fact(snapshot).schema)
+    return spark.read.parquet(f"{target}/fact_sales")
 
 
 def orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,9 +10,13 @@ filter, and Catalyst pushes both into the reader.
 
 from __future__ import annotations
 
+import csv
 import os
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(14, 2)
@@ -135,6 +139,31 @@ def read_star(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, base_dir, n) for n in names}
 
 
+def _csv_layouts(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Column names of CSV files, each with the files that have them in this order.
+
+    The files' first lines are found by a scan of the text.  What reaches the
+    driver is a line per file, as Spark's own file listing does.
+    """
+    lines = spark.read.text(path, pathGlobFilter="*.csv").select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"))
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file, header in first.orderBy("file").collect():
+        names = tuple(name.strip() for name in next(csv.reader([header.removeprefix("\ufeff")]), []))
+        layouts.setdefault(names, []).append(unquote(file))
+    return layouts
+
+
+def _as_landed(raw: DataFrame) -> DataFrame:
+    missing = sorted(set(REQUIRED_LINE_COLUMNS) - set(raw.columns))
+    if missing:
+        raise ValueError(f"Missing required columns: {', '.join(missing)}")
+    return raw.select(*((F.col(name) if name in raw.columns else F.lit(None)).cast("string").alias(name)
+                        for name in POS_LINES.names))
+
+
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Landed point-of-sale lines with every column read as text.
 
@@ -142,24 +171,13 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     header).  All columns are text so identifiers keep leading zeros and a
     malformed number is judged by the validation rules, not by the reader.
     A missing required column fails the run and names every missing column.
-    CSV files of one folder must have the same header: a file whose columns
-    differ or stand in another order fails the run instead of being misread.
+    Each CSV file's columns are found by name, whatever their order.
     """
-    if not path.endswith(".parquet"):
-        names = spark.read.option("header", "true").csv(path).schema
-        raw = spark.read.option("header", "true").option("enforceSchema", "false").schema(names).csv(path)
-        raw = raw.selectExpr("*", "_metadata.file_path AS file_name") \
-            if "file_name" not in raw.columns else raw
-    else:
-        raw = spark.read.parquet(path)
-    missing = sorted(set(REQUIRED_LINE_COLUMNS) - set(raw.columns))
-    if missing:
-        raise ValueError(f"Missing required columns: {', '.join(missing)}")
-    from pyspark.sql import functions as F
-    cols = []
-    for field in POS_LINES.fields:
-        if field.name in raw.columns:
-            cols.append(F.col(field.name).cast("string").alias(field.name))
-        else:
-            cols.append(F.lit(None).cast("string").alias(field.name))
-    return raw.select(*cols)
+    if path.endswith(".parquet"):
+        return _as_landed(spark.read.parquet(path))
+    parts = []
+    for names, files in _csv_layouts(spark, path).items():
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+        part = spark.read.option("header", "true").schema(schema).csv(files)
+        parts.append(_as_landed(part if "file_name" in names else part.selectExpr("*", "_metadata.file_path AS file_name")))
+    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], POS_LINES)
