@@ -24,6 +24,7 @@ CASES = [
     (jobs.build_date_dimension, star_ops.BUILD_DATE_DIMENSION_SQL),
     (jobs.load_star_schema, star_ops.LOAD_STAR_SCHEMA_SQL),
     (jobs.orphan_keys, star_ops.ORPHAN_KEYS_SQL),
+    (jobs.schema_violations, star_ops.SCHEMA_VIOLATIONS_SQL),
     (jobs.profile_columns, profile_ops.PROFILE_COLUMNS_SQL),
     (jobs.profile_numeric, profile_ops.PROFILE_NUMERIC_SQL),
     (jobs.iqr_outliers, profile_ops.IQR_OUTLIERS_SQL),

@@ -1,10 +1,14 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tillroll.operators import questions as ops
+from tillroll.operators.answers import answer_questions
+from tillroll.operators.products import product_growth
 from tillroll.plans import question_jobs as jobs
+from tillroll.sources.sales_view import sales_detail
 from tillroll.sources.tables import QUESTIONS
 
 CASES = [
@@ -14,6 +18,8 @@ CASES = [
     (jobs.resolve_dates, ops.RESOLVE_DATES_SQL),
     (jobs.metrics_by_question, ops.METRICS_BY_QUESTION_SQL),
     (jobs.state_comparison, ops.STATE_COMPARISON_SQL),
+    (jobs.question_outcomes, ops.QUESTION_OUTCOMES_SQL),
+    (jobs.month_changes_by_question, ops.MONTH_CHANGES_BY_QUESTION_SQL),
     (jobs.filtered_overview, ops.FILTERED_OVERVIEW_SQL),
     (jobs.validate_recommendations, ops.VALIDATE_RECOMMENDATIONS_SQL),
 ]
@@ -51,7 +57,6 @@ def test_routing_laws(spark):
 
 
 def test_quarter_and_month_resolution(spark, sf_small):
-    from tillroll.sources.sales_view import sales_detail
     texts = ["Compare state sales in Q2 2025", "How did revenue go in march and May?",
              "Revenue in 2024", "sales trend"]
     q = ops.routed(_questions(spark, texts))
@@ -94,3 +99,11 @@ def test_every_question_gets_an_answer(spark, sf_small):
     asked = {r.question_id for r in read_table(spark, sf_small, "questions").collect()}
     assert {r.question_id for r in answers} == asked and len(answers) == len(asked)
     assert all(r.answer for r in answers)
+
+
+def test_declining_products_are_answered_with_the_steepest_fall(spark, sf_small):
+    sales = sales_detail(spark, sf_small)
+    worst = product_growth(sales).orderBy("growth_pct", F.desc("product_id")).where("growth_pct < 0").first()
+    name = sales.where(F.col("product_id") == worst.product_id).first().product_name
+    answer = answer_questions(_questions(spark, ["Which SKUs are declining?"]), sales).first().answer
+    assert answer.startswith(f"{name} fell most, by {-worst.growth_pct:.1f}%")

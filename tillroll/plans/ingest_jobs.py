@@ -82,6 +82,10 @@ def orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return star_ops.orphan_keys(t["fact_sales"], t)
 
 
+def schema_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return star_ops.schema_violations(read_star(spark, base_dir))
+
+
 def profile_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile_ops.profile_columns(_snapshot(spark, base_dir))
 
