@@ -66,9 +66,14 @@ def overview_by(sales: DataFrame, keys: list[str] | None = None) -> DataFrame:
         totals = per_customer.agg(*customer_aggs).withColumn("_k", F.lit(0))
         orders = pairs.agg(*order_aggs).withColumn("_k", F.lit(0))
         joined = totals.join(orders, "_k")
+    return headline(joined, keys)
+
+
+def headline(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and the headline KPIs from their parts: revenue, profit, units, orders, customers and repeaters."""
     revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(26,2)")
     profit = F.coalesce(F.col("profit"), F.lit(0)).cast("decimal(26,2)")
-    return joined.select(
+    return totals.select(
         *keys,
         revenue.alias("revenue"),
         profit.alias("profit"),
