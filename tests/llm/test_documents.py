@@ -112,6 +112,14 @@ def test_near_duplicates(documents):
     assert simhash.keep_first(documents.limit(0)).count() == 0
 
 
+def test_documents_without_a_key_are_not_mistaken_for_copies(spark):
+    rng = random.Random(5)
+    first, second = sentence(rng), sentence(rng)
+    table = spark.createDataFrame([(None, first), (None, second), (None, first), (4, None), (5, "")], "doc_id long, text string")
+    kept = sorted(map(tuple, simhash.keep_first(table).collect()), key=str)
+    assert kept == sorted([(None, first), (None, second), (4, None)], key=str)
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(1)
     rows = [(i, "w " * rng.randint(0, 40), s) for i, s in enumerate(["a"] * 900 + ["b"] * 60 + [None] * 200)]

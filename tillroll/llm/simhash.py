@@ -200,7 +200,10 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
 
 def keep_first(documents: DataFrame, key: str = "doc_id", text: str = "text",
                shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest key, with the columns it came with."""
+    """One document of each near-duplicate group, that with the smallest key, with the columns it came with.
+
+    Of rows with equal key and text one stays.  Documents without a key are dropped only if they repeat another such text.
+    """
     groups = near_duplicate_groups(documents, key, text, shingle_words, max_bits)
     extra = groups.where(F.col(key) != F.col("component_id")).select(key)
-    return documents.join(extra, key, "left_anti").select(documents.columns).dropDuplicates([key])
+    return documents.join(extra, key, "left_anti").select(documents.columns).dropDuplicates([key, text])
