@@ -1,4 +1,6 @@
 import datetime as dt
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from tests.oracle import assert_same
 from tillroll.operators import questions as ops
 from tillroll.operators.answers import answer_questions
 from tillroll.operators.products import product_growth
+from tillroll.operators.ranges import kpis_by_range
 from tillroll.plans import question_jobs as jobs
 from tillroll.sources.sales_view import sales_detail
 from tillroll.sources.tables import QUESTIONS
@@ -107,3 +110,25 @@ def test_declining_products_are_answered_with_the_steepest_fall(spark, sf_small)
     name = sales.where(F.col("product_id") == worst.product_id).first().product_name
     answer = answer_questions(_questions(spark, ["Which SKUs are declining?"]), sales).first().answer
     assert answer.startswith(f"{name} fell most, by {-worst.growth_pct:.1f}%")
+
+
+def test_distinct_counts_over_any_range(spark):
+    # Orders and customers that return on several days, made up for this test.
+    rng = random.Random(11)
+    day = lambda n: dt.date(2025, 1, 1) + dt.timedelta(n)
+    rows = [(b"f", f"c{rng.randrange(6)}", f"t{rng.randrange(25)}", day(rng.randrange(20)), 1.0, 0.5, 2) for _ in range(60)]
+    ranges = [(a, b) for a in (None, 0, 3, 9, 15) for b in (None, 2, 9, 16, 25)]
+    lines = spark.createDataFrame(rows, "filter_id binary, customer_id string, transaction_id string, date date, "
+                                        "revenue double, profit double, quantity int")
+    selections = spark.createDataFrame(
+        [(str(i).encode(), b"f", a if a is None else day(a), b if b is None else day(b)) for i, (a, b) in enumerate(ranges)],
+        "sel_id binary, filter_id binary, start date, end date")
+    got = {int(r.sel_id): (r.lines, r.orders, r.customers, r.repeaters) for r in kpis_by_range(lines, selections).collect()}
+    for i, (a, b) in enumerate(ranges):
+        held = [r for r in rows if (a is None or r[3] >= day(a)) and (b is None or r[3] <= day(b))]
+        orders = {r[1:3] for r in held}
+        customers = Counter(c for c, _ in orders)
+        if held:
+            assert got[i] == (len(held), len({t for _, t in orders}), len(customers), sum(n > 1 for n in customers.values()))
+        else:
+            assert i not in got
