@@ -60,6 +60,20 @@ def test_quality_statistics_and_verdicts(documents):
         assert row.kept == (not few and not 250 <= row.doc_id < 300), row
 
 
+def test_small_sources_and_languages_are_judged_by_their_own_language(spark):
+    rng = random.Random(11)
+    long_words = lambda: " ".join("".join(rng.choices("aeioulnrst", k=rng.randint(14, 26))) for _ in range(60))
+    junk = lambda text: " ".join(w + "###" for w in text.split())  # made up for the test
+    rows = [(sentence(rng), "en", "large") for _ in range(150)]
+    rows += [(long_words(), "fi", "large") for _ in range(120)] + [(long_words(), "fi", "small") for _ in range(5)]
+    rows += [(long_words(), "zh", f"s{i % 3}") for i in range(30)] + [(sentence(rng), "de", "small") for _ in range(30)]
+    clean = len(rows)
+    rows += [(junk(long_words()), "fi", "small"), (junk(long_words()), "zh", "s1"), (junk(sentence(rng)), "de", "small")]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    verdicts = {r.doc_id: r.kept for r in quality.quality_verdicts(table).collect()}
+    assert verdicts == {i: i < clean for i in range(len(rows))}
+
+
 def test_quality_keeps_columns(documents):
     kept = quality.keep_good(documents)
     assert kept.columns == documents.columns

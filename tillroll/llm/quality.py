@@ -11,9 +11,10 @@ distance within their group, and each bin carries the sums from which the next c
 ever gathered or sorted.
 
 Defined results: a null or empty text has zero statistics and fails the length limit.  Null languages and sources are
-groups of their own.  Groups under ``MIN_GROUP`` texts are judged with the other small groups of their language, and
-small languages with each other; if even those are too few, only the fixed limits apply.  Repeated rows are judged alike.
-An empty table gives an empty result.  Other columns of the input are passed through unchanged.
+groups of their own.  Sources under ``MIN_GROUP`` texts are judged by all texts of their language.  If the whole language
+has fewer, its own medians are the centre, and the scatter is that of all texts around the medians of their languages.  In
+a table of fewer than ``MIN_GROUP`` texts only the fixed limits apply.  Repeated rows are judged alike.  An empty table
+gives an empty result.  Other columns of the input are passed through unchanged.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ PRIOR_WORDS = 50
 PRIOR_WORD_LENGTH = 5.0
 
 MIN_GROUP = 100
+ALL = "all"  # the scope of languages that are small as a whole
 CORE = 0.75
 # Concentration steps end when the mean log-determinant of all groups moves by less than SETTLED, or after MAX_STEPS; each
 # step can only lower a determinant, so a stop leaves a usable, slightly wider core.
@@ -156,17 +158,34 @@ def _with_distance(rows: DataFrame) -> DataFrame:
     return rows.withColumn("distance2", sum(F.col(y) ** 2 for y in solved)).drop(*solved)
 
 
-def _groups(statistics: DataFrame, lang: str, source: str) -> DataFrame:
-    """One row per language and source with the group, ``scope``, whose texts define what is normal for it."""
-    sizes = statistics.groupBy(F.col(lang).alias("_lang"), F.col(source).alias("_source")).agg(F.count("*").alias("n"))
-    own = F.col("n") >= MIN_GROUP
-    by_lang = Window.partitionBy("_lang", "small")
-    sizes = (sizes.withColumn("small", ~own)
-             .withColumn("n_lang", F.sum("n").over(by_lang)))
-    name = (F.when(own, F.to_json(F.struct(F.lit(2).alias("by"), "_lang", "_source")))
-            .when(F.col("n_lang") >= MIN_GROUP, F.to_json(F.struct(F.lit(1).alias("by"), "_lang")))
-            .otherwise(F.lit("rest")))
-    return sizes.select("_lang", "_source", name.alias("scope"))
+def _groups(vectors: DataFrame) -> DataFrame:
+    """One row per language and source.
+
+    ``scope`` names the texts that define what is normal for the group, ``informs`` all scopes that its own texts count for,
+    and ``home_i`` are the medians of its language, from which vectors are measured in the scope ``ALL``.
+    """
+    sizes = vectors.groupBy("_lang", "_source").agg(F.count("*").alias("n"))
+    by_lang = Window.partitionBy("_lang")
+    large, common = F.col("n") >= MIN_GROUP, F.sum("n").over(by_lang) >= MIN_GROUP
+    source, lang = (F.to_json(F.struct(F.lit(len(by)).alias("by"), *by)) for by in (["_lang", "_source"], ["_lang"]))
+    scopes = measured(sizes.select("_lang", "_source", F.when(large, source).when(common, lang).otherwise(ALL).alias("scope"),
+                                   lang.alias("of_lang")))
+    used = F.max(F.col("scope") == F.col("of_lang")).over(by_lang)
+    homes = [f"home_{i}" for i in range(len(PARTS))]
+    if scopes.where(F.col("scope") == ALL).isEmpty():
+        of_all, scopes = F.lit(None), scopes.withColumns({home: F.lit(0.0) for home in homes})
+    else:
+        medians = _quartiles(vectors.withColumn("scope", lang)).select(
+            F.col("scope").alias("of_lang"), *(F.col(f"{i}_m").alias(home) for i, home in enumerate(homes)))
+        of_all, scopes = F.lit(ALL), scopes.join(medians, "of_lang")
+    informs = F.array_distinct(F.array_compact(F.array("scope", F.when(used, F.col("of_lang")), of_all)))
+    return scopes.select("_lang", "_source", "scope", informs.alias("informs"), *homes)
+
+
+def _from_home() -> dict[str, Column]:
+    """The vector of a row that has met its group, as its scope measures it."""
+    return {part: F.col(part) - F.when(F.col("scope") == ALL, F.col(f"home_{i}")).otherwise(0.0)
+            for i, part in enumerate(PARTS)}
 
 
 def _moments(binned: DataFrame) -> DataFrame:
@@ -186,12 +205,11 @@ def _sums() -> list[Column]:
             *(F.sum(F.col(PARTS[i]) * F.col(PARTS[j])).alias(f"p_{i}_{j}") for i, j in PAIRS)]
 
 
-def _starts(vectors: DataFrame) -> DataFrame:
-    """Two first guesses per scope: plain mean and scatter, and medians with scatter from the quartiles.
+def _quartiles(vectors: DataFrame) -> DataFrame:
+    """Median (``i_m``) and spread by the quartiles (``i_sd``) of each part and scope.
 
-    Quartiles are read from counts of values rounded to 1/200, so a rerun gives the same.
+    They are read from counts of values rounded to 1/200, so a rerun gives the same.
     """
-    plain = _moments(vectors.groupBy("scope").agg(*_sums()).withColumn("start", F.lit("mean")))
     long = vectors.select("scope", F.explode(F.array(*(
         F.struct(F.lit(i).alias("part"), F.round(F.col(p) * 200).cast("long").alias("value"))
         for i, p in enumerate(PARTS)))).alias("_x")).select("scope", "_x.*")
@@ -199,9 +217,14 @@ def _starts(vectors: DataFrame) -> DataFrame:
     upto = F.sum("n").over(Window.partitionBy("scope", "part").orderBy("value"))
     ranks = counts.withColumn("upto", upto).withColumn("all", F.sum("n").over(Window.partitionBy("scope", "part")))
     at = lambda share: (F.min(F.when(F.col("upto") >= share * F.col("all"), F.col("value"))) / 200.0)
-    quartiles = ranks.groupBy("scope").pivot("part", list(range(len(PARTS)))).agg(
+    return ranks.groupBy("scope").pivot("part", list(range(len(PARTS)))).agg(
         at(0.5).alias("m"), ((at(0.75) - at(0.25)) / 1.349).alias("sd"))
-    medians = quartiles.select(
+
+
+def _starts(vectors: DataFrame) -> DataFrame:
+    """Two first guesses per scope: plain mean and scatter, and medians with scatter from the quartiles."""
+    plain = _moments(vectors.groupBy("scope").agg(*_sums()).withColumn("start", F.lit("mean")))
+    medians = _quartiles(vectors).select(
         "scope", F.lit("median").alias("start"), *(F.col(f"{i}_m").alias(f"m_{i}") for i in range(len(PARTS))),
         *((F.col(f"{i}_sd") ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i, j in PAIRS))
     return plain.unionByName(medians)
@@ -214,9 +237,11 @@ def fit(statistics: DataFrame, lang: str = "lang", source: str = "source") -> tu
     """
     slim = statistics.where(~breaks_limits()).select(
         F.col(lang).alias("_lang"), F.col(source).alias("_source"), *(c.alias(p) for p, c in _vector().items()))
-    groups = measured(_groups(slim, "_lang", "_source"))
-    vectors = slim.join(groups, slim["_lang"].eqNullSafe(groups["_lang"])
-                        & slim["_source"].eqNullSafe(groups["_source"])).select("scope", *PARTS)
+    groups = measured(_groups(slim))
+    informed = groups.withColumn("scope", F.explode("informs"))
+    vectors = slim.join(informed, slim["_lang"].eqNullSafe(informed["_lang"])
+                        & slim["_source"].eqNullSafe(informed["_source"])).select(
+        "scope", *(c.alias(p) for p, c in _from_home().items()))
 
     models = measured(_with_root(_starts(vectors)))
     volume = math.inf
@@ -252,7 +277,7 @@ def judge(documents: DataFrame, groups: DataFrame, models: DataFrame,
     known = measured(groups.join(models, "scope", "left"))
     rows = documents.select(own, breaks_limits().alias("base_failed"), *(c.alias(p) for p, c in _vector().items()))
     rows = rows.join(known, F.col(f"_own.`{lang}`").eqNullSafe(F.col("_lang"))
-                     & F.col(f"_own.`{source}`").eqNullSafe(F.col("_source")), "left")
+                     & F.col(f"_own.`{source}`").eqNullSafe(F.col("_source")), "left").withColumns(_from_home())
     judged = _with_distance(rows).drop(*helpers)
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance2") <= MAX_DISTANCE2, F.lit(True))
     return judged.withColumn("kept", kept).select("_own.*", *results)
