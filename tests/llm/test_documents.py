@@ -7,10 +7,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from tillroll.llm import mixing, packing, quality, simhash, training_order
+from tillroll.llm import mixing, packing, quality, simhash, tokens, training_order
 from tillroll.session import fresh_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, place string, scope string"
@@ -155,6 +156,17 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(table.limit(0), weights).count() == 0
 
 
+def test_ids_are_those_of_the_tokenizer_in_any_case(tokenizer):
+    from tokenizers import Tokenizer
+    encoder = Tokenizer.from_file(tokenizer)
+    # Made-up texts with near misses of control tokens and letters followed by combining marks.
+    texts = ["a <|EndOfText|> b", "<|endoftext|> <|STARTOFTEXT|>", "T\u0308 H\u0331 J\u030c t\u0308 h\u0331 j\u030c", "The the THE tHe, A1b a1B.",
+             "ÀÉ İI Σ ΑΣ. ẞ", "I'M i'm DON'T", None, ""]
+    ids, bounds = tokens.encode(tokenizer, pa.array(texts), 1)
+    found = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+    assert found == [encoder.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
+
+
 def test_packing_is_a_partition_of_the_ids(documents, tokenizer):
     from tokenizers import Tokenizer
     encoder = Tokenizer.from_file(tokenizer)

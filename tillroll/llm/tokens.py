@@ -6,6 +6,7 @@ import os
 from array import array
 from functools import lru_cache
 from itertools import accumulate, chain, count
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,16 @@ WORDS_AT_ONCE = 20_000
 MOST_WORDS = 1_000_000  # kept between batches; about 150 MB
 
 
+def plain(word: str) -> bool:
+    return word.isascii() and word.isalnum()
+
+
 class Vocabulary:
     """A tokenizer and the ids of the words it has met.
 
     Encoding word by word is exact only if the tokenizer drops white space and never joins letters with stops; ``by_word``
-    says so.  Otherwise the "words" are whole texts.
+    says so.  Otherwise the "words" are whole texts.  If case makes no difference to plain words, those of ASCII letters and
+    digits, they share the ids of their lower-case form; in other words it can decide about control tokens and accents.
     """
 
     def __init__(self, path: str) -> None:
@@ -29,7 +35,9 @@ class Vocabulary:
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         cut = self.tokenizer.pre_tokenizer
         self.by_word = bool(cut) and [x for x, _ in cut.pre_tokenize_str("ab., c.d")] == ["ab", ".,", "c", ".", "d"]
-        self.any_case = ids("ABC aBc") == ids("abc abc")
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.any_case = not any(map(plain, added)) and all(
+            ids(text) == ids(text.lower()) for text in (ascii_uppercase, " ".join(ascii_uppercase), "ABC aBc"))
         self.forget()
 
     def forget(self) -> None:
@@ -40,19 +48,21 @@ class Vocabulary:
         """The texts' words, with stops and commas after a letter apart, or the texts themselves."""
         if not self.by_word:
             return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
-        texts = pc.ascii_lower(texts) if self.any_case else texts
         return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([A-Za-zß-öø-ÿ])([.,])", r"\1 \2"))
 
     def numbers(self, words: list[str]) -> np.ndarray:
         if len(self.number) + len(words) > MOST_WORDS or not self.by_word:
             self.forget()
-        new = [word for word in words if word not in self.number]
+        unknown = [word for word in words if word not in self.number]
+        lower = {word: word.lower() for word in unknown if self.by_word and self.any_case and plain(word)}
+        new = [word for word in dict.fromkeys(lower.get(word, word) for word in unknown) if word not in self.number]
         for at in range(0, len(new), WORDS_AT_ONCE):
             some = new[at:at + WORDS_AT_ONCE]
             found = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            self.number.update(zip(some, count(len(self.number))))
+            self.number.update(zip(some, count(len(self.ends) - 1)))
             self.ids.extend(chain.from_iterable(found))
             self.ends.extend(accumulate(map(len, found[1:]), initial=self.ends[-1] + len(found[0])))
+        self.number.update((word, self.number[low]) for word, low in lower.items())
         return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
 
 
