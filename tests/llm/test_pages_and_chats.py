@@ -73,6 +73,15 @@ def test_page_texts(spark):
     assert wrong <= 0.02 * runs
 
 
+@pytest.mark.parametrize("html, texts", [
+    ("<html><head><title>T</title><meta charset=utf-8><p>One.<p>Two.", ["One.", "Two."]),
+    ("<head><title>T</title>\n<script>var a;</script>\nPlain text", ["Plain text"]),
+    ("<head><noscript><img src=x></noscript><style>p {}</style><img src=y>Text <b>here</b>", ["Text here"]),
+    ("<head><title>T</title></head><body><p>One.", ["One."])])
+def test_a_head_ends_where_its_content_ends(html, texts):
+    assert [text for text in html_text.Page(html).text if text] == texts
+
+
 def test_reply_trees(spark):
     messages = [(1, 1, None, "user", "q", 0.0), (1, 2, 1, "assistant", "good", 2.0), (1, 3, 1, "assistant", "bad", -1.0),
                 (1, 4, 2, "user", "more", None), (2, 1, 99, None, None, 1.0), (3, 1, 2, "user", "x", 0.0), (3, 2, 1, "user", "y", 0.0)]

@@ -33,6 +33,7 @@ TREES, DEPTH = 12, 4
 PAGES_AT_ONCE = 500
 
 UNSEEN = set("script style template noscript head title svg iframe object canvas textarea select button".split())
+IN_HEAD = set("html head base basefont bgsound link meta title noscript noframes style script template".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub "
              "sup time tt u var".split())
@@ -88,7 +89,15 @@ class Page(HTMLParser):
             if closed == tag:
                 return
 
+    def end_head(self) -> None:
+        """Closes an open head, as its closing tag may be left out, unless an element inside it is still open."""
+        if self.count["head"] and self.count["head"] == sum(self.count[tag] for tag in UNSEEN):
+            while self.count["head"]:
+                self.close_to("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in VOID:
             self.waiting.append(" ")
             return
@@ -114,6 +123,8 @@ class Page(HTMLParser):
             self.close_to(tag)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not any(self.count[tag] for tag in UNSEEN):
             self.waiting.append(data)
             if self.count["a"]:
