@@ -135,6 +135,16 @@ def test_documents_without_a_key_are_not_mistaken_for_copies(spark):
     assert kept == sorted([(None, first), (None, second), (4, None)], key=str)
 
 
+def test_one_row_of_a_group_stays_whatever_its_keys(spark):
+    rng = random.Random(6)
+    first, second, third = sentence(rng, 3000), sentence(rng), sentence(rng, 3000)
+    near = lambda text: text.replace(" ", " x ", 1)
+    rows = [(3, first), (7, near(first)), (7, second), (None, third), (None, near(third)), (None, near(first)), (7, second)]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 3 and {(3, first), (7, second)} < set(map(tuple, kept))
+    assert [r.text in (third, near(third)) for r in kept if r.doc_id is None] == [True]
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(1)
     rows = [(i, "w " * rng.randint(0, 40), s) for i, s in enumerate(["a"] * 900 + ["b"] * 60 + [None] * 200)]

@@ -202,8 +202,12 @@ def keep_first(documents: DataFrame, key: str = "doc_id", text: str = "text",
                shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each near-duplicate group, that with the smallest key, with the columns it came with.
 
-    Of rows with equal key and text one stays.  Documents without a key are dropped only if they repeat another such text.
+    Keys may be missing or repeated: rows are told apart by key and text together.  Those without a key come last in their
+    group, and a digest of the text decides between equal keys.
     """
-    groups = near_duplicate_groups(documents, key, text, shingle_words, max_bits)
-    extra = groups.where(F.col(key) != F.col("component_id")).select(key)
-    return documents.join(extra, key, "left_anti").select(documents.columns).dropDuplicates([key, text])
+    digest = F.coalesce(F.sha2(F.col(text).cast("string").cast("binary"), 256), F.lit(""))
+    named = documents.withColumn("_row", F.struct(
+        F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), digest.alias("digest")))
+    groups = near_duplicate_groups(named, "_row", text, shingle_words, max_bits)
+    extra = groups.where(~F.col("_row").eqNullSafe(F.col("component_id"))).select("_row")
+    return named.join(extra, "_row", "left_anti").dropDuplicates(["_row"]).select(documents.columns)
