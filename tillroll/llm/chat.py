@@ -10,6 +10,7 @@ backslash is added where some stand there already, so every text can be read bac
 lists the parts of the formatted text that are answers, as start and length in characters.
 
 Defined results: null texts and roles are empty, null scores count 0.  A message whose parent is missing begins a tree.
+Messages without a tree id belong together like those of any other tree.
 Repeated message ids must be told apart by the caller.  Messages that reply to each other in a circle have no first message
 and are left out.  An empty table gives an empty result.
 """
@@ -35,7 +36,8 @@ def branches(messages: DataFrame, per_tree: int | None = None) -> DataFrame:
 
     ``messages`` has ``tree_id``, ``message_id``, ``parent_id`` and ``score``.
     """
-    own = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0)).cast("double").alias("score"))
+    # Within a struct, which is never null itself, missing tree ids meet in joins.
+    own = messages.select(F.struct("tree_id").alias("tree_id"), "message_id", "parent_id", F.coalesce("score", F.lit(0)).cast("double").alias("score"))
     above = own.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
     jumps = own.join(above, ["tree_id", "parent_id"], "left").select(
         "tree_id", "message_id", F.when(F.col("known"), F.col("parent_id")).alias("target")).checkpoint()
@@ -60,7 +62,7 @@ def branches(messages: DataFrame, per_tree: int | None = None) -> DataFrame:
     chosen = totals.where("whole").withColumn("branch", best).drop("whole", "total")
     if per_tree is not None:
         chosen = chosen.where(F.col("branch") <= per_tree)
-    return path.join(chosen, ["tree_id", "leaf"]).select("tree_id", "leaf", "branch", "up", "message_id")
+    return path.join(chosen, ["tree_id", "leaf"]).select("tree_id.tree_id", "leaf", "branch", "up", "message_id")
 
 
 def format_branches(messages: DataFrame, per_tree: int | None = None, answers: str = "assistant") -> DataFrame:
@@ -69,8 +71,8 @@ def format_branches(messages: DataFrame, per_tree: int | None = None, answers: s
     ``messages`` also has ``role`` and ``text``.  The mask covers the texts, not the marks, of role ``answers``.
     """
     turn = F.struct((-F.col("up")).alias("at"), escape(F.col("role")).alias("role"), escape(F.col("text")).alias("text"))
-    told = (branches(messages, per_tree).join(messages.select("tree_id", "message_id", "role", "text"),
-                                              ["tree_id", "message_id"])
+    texts = messages.select(F.col("tree_id").alias("_tree"), "message_id", "role", "text")
+    told = (branches(messages, per_tree).join(texts, "message_id").where(F.col("tree_id").eqNullSafe(F.col("_tree")))
             .groupBy("tree_id", "leaf", "branch").agg(F.sort_array(F.collect_list(turn)).alias("turns")))
     formatted = F.array_join(F.transform("turns", lambda t: F.concat(
         F.lit(TURN), t["role"], F.lit(TEXT), t["text"], F.lit(END))), "")
