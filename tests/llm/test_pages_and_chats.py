@@ -127,3 +127,16 @@ def test_neighbours_match_brute_force(spark):
         own = sorted((r for r in found if r.query_id == query), key=lambda r: r["rank"])
         assert [r.vec_id for r in own] == best
         assert [r.score for r in own] == pytest.approx(score[best].tolist(), rel=1e-12)
+
+
+def test_repeated_rows_cost_no_neighbours(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(60, 8)))]
+    schema = "vec_id long, embedding array<double>"
+    search = lambda some: sorted(map(tuple, neighbours.nearest(
+        spark.createDataFrame(some, schema), F.col("vec_id") % 20 == 0).collect()))
+    once = search(rows)
+    assert len(once) == 30
+    assert search(rows + rows[:40]) == once
+    moved = search([*rows, (0, rows[1][1])])  # another vector under a key that is there
+    assert [r[1] for r in moved if r[0] == 0] == [rank for rank in range(1, 11) for _ in range(2)]

@@ -8,7 +8,8 @@ anew from the original values in double precision.  Each query keeps a heap of i
 A tile's size is bounded by ``BLOCK_ROWS`` on either side whatever the number of vectors.
 
 Defined results: vectors that are null, empty, zero or hold a null or non-finite component take no part.  Only vectors of
-equal length are compared.  A row is no candidate for queries with its own key.  Equal distances are ordered by key, so
+equal length are compared.  Rows that repeat key and vector count once; different vectors under one key are asked each for
+itself.  A row is no candidate for queries with its own key.  Equal distances are ordered by key, so
 repeated vectors are told apart by it.  With fewer than ``k`` candidates, all are returned.
 """
 
@@ -19,6 +20,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 BLOCK_ROWS = 32_768
@@ -91,8 +93,16 @@ def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of the distinct rows.  Rows of one id always share their tiles, so repeats meet here."""
     vectors = table["vector"].combine_chunks()
-    return table["id"].to_numpy(), vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
+    ids, rows = table["id"].to_numpy(), vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
+    _, which, sizes = np.unique(ids, return_inverse=True, return_counts=True)
+    keep, seen = np.ones(len(ids), bool), set()
+    for i in np.flatnonzero(sizes[which] > 1).tolist():
+        row = int(ids[i]), (rows[i] + 0.0).tobytes()  # makes a negative zero positive
+        keep[i] = row not in seen
+        seen.add(row)
+    return (ids, rows) if keep.all() else (ids[keep], rows[keep])
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id",
@@ -110,17 +120,19 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_i
                                           blocks(across).alias("column"))
 
     def tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        found: list[tuple[int, int, float]] = []
+        found: list[tuple[int, int, int, float]] = []
         if len(left) and len(right):
             query_ids, matrix = _matrix(left)
-            for query, best in zip(query_ids.tolist(), nearest_in_block(query_ids, matrix, *_matrix(right), k)):
-                found += ((query, other, distance) for distance, other in best)
-        ids, others_, scores = zip(*found) if found else ((), (), ())
-        return pa.table({"query_id": pa.array(ids, pa.int64()), key: pa.array(others_, pa.int64()),
+            prints = [xxhash.xxh64_intdigest((row + 0.0).tobytes()) >> 1 for row in matrix]
+            for query, asked_, best in zip(query_ids.tolist(), prints,
+                                           nearest_in_block(query_ids, matrix, *_matrix(right), k)):
+                found += ((query, asked_, other, distance) for distance, other in best)
+        ids, prints, others_, scores = zip(*found) if found else ((), (), (), ())
+        return pa.table({"query_id": pa.array(ids, pa.int64()), "_asked": pa.array(prints, pa.int64()), key: pa.array(others_, pa.int64()),
                          "score": pa.array(scores, pa.float64())})
 
     by = ["row", "column", "size"]
     found = asked.groupBy(*by).cogroup(others.groupBy(*by)).applyInArrow(
-        tile, f"query_id bigint, `{key}` bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", key))
+        tile, f"query_id bigint, _asked bigint, `{key}` bigint, score double")
+    rank = F.row_number().over(Window.partitionBy("query_id", "_asked").orderBy("score", key))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", key, "score")
