@@ -75,6 +75,19 @@ def test_small_sources_and_languages_are_judged_by_their_own_language(spark):
     assert verdicts == {i: i < clean for i in range(len(rows))}
 
 
+def test_other_sources_do_not_change_how_well_one_is_fitted(spark):
+    rng = random.Random(8)
+    slow = [("en", "slow", 100, int(400 * np.exp(rng.expovariate(1))), 0, 0, 0) for _ in range(400)]  # its core moves for long
+    calm = [("en", f"s{i % 40}", 100, 500, 0, 0, 0) for i in range(4000)]
+    schema = "lang string, source string, " + ", ".join(f"{c} long" for c in quality.STATISTICS)
+
+    def centre(rows):
+        groups, models = quality.fit(spark.createDataFrame(rows, schema))
+        return groups.where("_source = 'slow'").join(models, "scope").first()["m_0"]
+
+    assert centre(slow + calm) == pytest.approx(centre(slow), abs=1e-9)
+
+
 def test_quality_keeps_columns(documents):
     kept = quality.keep_good(documents)
     assert kept.columns == documents.columns

@@ -45,8 +45,8 @@ PRIOR_WORD_LENGTH = 5.0
 MIN_GROUP = 100
 ALL = "all"  # the scope of languages that are small as a whole
 CORE = 0.75
-# Concentration steps end when the mean log-determinant of all groups moves by less than SETTLED, or after MAX_STEPS; each
-# step can only lower a determinant, so a stop leaves a usable, slightly wider core.
+# A group's concentration steps end when its own log-determinant moves by less than SETTLED, or after MAX_STEPS; each step
+# can only lower a determinant, so a stop leaves a usable, slightly wider core.
 SETTLED = 0.02
 MAX_STEPS = 8
 MAX_DISTANCE2 = 25.0
@@ -243,21 +243,21 @@ def fit(statistics: DataFrame, lang: str = "lang", source: str = "source") -> tu
                         & slim["_source"].eqNullSafe(informed["_source"])).select(
         "scope", *(c.alias(p) for p, c in _from_home().items()))
 
-    models = measured(_with_root(_starts(vectors)))
-    volume = math.inf
-    for _ in range(MAX_STEPS):
-        near = (_with_distance(vectors.join(models, "scope"))
+    models = measured(_with_root(_starts(vectors)).withColumn("moves", F.lit(True)))
+    for step in range(MAX_STEPS):
+        near = (_with_distance(vectors.join(models.where("moves"), "scope"))
                 .groupBy("scope", "start", F.floor(8 * F.log2(F.col("distance2") + 1e-6)).alias("bin")).agg(*_sums()))
         by_scope = Window.partitionBy("scope", "start")
         before = F.sum("n").over(by_scope.orderBy("bin")) - F.col("n")
         core = (near.withColumn("before", before).withColumn("all", F.sum("n").over(by_scope))
                 .where(F.col("before") < CORE * F.col("all")))
-        previous, models = models, measured(_with_root(_moments(core)))
+        last = models.select("scope", "start", F.col("log_det").alias("_last"))
+        moves = F.lit(step == 0) | (F.abs(F.col("log_det") - F.col("_last")) >= SETTLED)
+        moved = _with_root(_moments(core)).join(last, ["scope", "start"]).withColumn("moves", moves).drop("_last")
+        previous, models = models, measured(moved.unionByName(models.where("not moves")))
         previous.unpersist()
-        now = models.agg(F.avg("log_det")).first()[0]
-        if now is None or abs(now - volume) < SETTLED:
+        if models.where("moves").isEmpty():
             break
-        volume = now
 
     best = Window.partitionBy("scope").orderBy("log_det", "start")
     factor = _core_factor()
