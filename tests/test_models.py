@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -7,6 +8,7 @@ from tillroll.operators import forecast as forecast_ops
 from tillroll.operators import segments as segment_ops
 from tillroll.operators import weekly as weekly_ops
 from tillroll.plans import product_jobs as jobs
+from tillroll.plans import report
 
 
 def _daily_sales(spark, days, value, spikes=()):
@@ -113,3 +115,16 @@ def test_demand_forecast_laws(spark, sf_small):
     mae_t = sum(abs(r.actual - r.boosted) for r in hold) / len(hold)
     assert (out[0].selected_model == "boosted_trees") == (mae_t < 0.98 * mae_b)
     assert len([r for r in out if r.kind == "future"]) == 4
+
+
+def test_report_has_a_row_for_each_anomaly(spark, sf_small, monkeypatch):
+    found = spark.createDataFrame([("P1", 1.5), ("P2", None), ("P3", 2.0)], "entity string, anomaly_score double")
+    forecast = spark.createDataFrame(
+        [], "kind string, actual double, baseline double, boosted double, selected_model string")
+    monkeypatch.setattr(report, "_anomalies", lambda sales: found)
+    monkeypatch.setattr(report.anomaly_ops, "anomaly_summary", lambda anomalies: anomalies)
+    monkeypatch.setattr(report.segment_ops, "fit_candidates", lambda features: (found, {}))
+    monkeypatch.setattr(report.segment_ops, "_best_k", lambda evaluation: None)
+    monkeypatch.setattr(report.forecast_ops, "demand_forecast", lambda weekly: forecast)
+    rows = report.evaluation_report(spark, sf_small).where("section = 'anomalies'").collect()
+    assert sorted((json.loads(r.content) for r in rows), key=lambda r: r["entity"]) == [r.asDict() for r in found.collect()]

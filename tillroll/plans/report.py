@@ -59,7 +59,11 @@ def analyze_registry(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def evaluation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One evaluation document as (section, content JSON) rows: provenance,
-    rows, overview KPIs, segmentation, forecast and anomaly summary."""
+    rows, overview KPIs, segmentation, forecast and anomaly summary.
+
+    A section is one JSON array, except for the anomalies: they grow with
+    products, places and weeks, so each is a row with its own JSON object.
+    """
     sales = sales_detail(spark, base_dir)
 
     def section(name: str, df: DataFrame) -> DataFrame:
@@ -94,7 +98,8 @@ def evaluation_report(spark: SparkSession, base_dir: str) -> DataFrame:
         section("forecast_metrics", metrics),
         section("forecast_future", forecast.where("kind = 'future'")),
         section("anomaly_summary", anomaly_ops.anomaly_summary(anomalies)),
-        section("anomalies", anomalies),
+        anomalies.select(F.lit("anomalies").alias("section"),
+                         F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("content")),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -103,7 +108,7 @@ def evaluation_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Write the report as one JSON document per section."""
+    """Write the report's rows as JSON lines."""
     report.coalesce(1).write.mode("overwrite").json(os.path.join(path))
 
 
