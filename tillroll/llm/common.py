@@ -30,3 +30,17 @@ def measured(table: DataFrame) -> DataFrame:
     table = table.checkpoint().persist()
     table.count()
     return table
+
+
+def one_row_each(table: DataFrame, rows: DataFrame, identity: str) -> DataFrame:
+    """The rows of ``table`` that are to stay, one for each ``identity``.
+
+    ``rows`` has the columns ``identity`` and ``kept`` for every row of the table; an identity stays if one of its rows is
+    kept.  Identities may repeat but must not be null.  Only the wide rows of repeated identities are shuffled, unless
+    there are too many identities to go to broadcast those concerned.
+    """
+    counted = rows.groupBy(identity).agg(F.count("*").alias("n"), F.max("kept").alias("stays"))
+    special = measured(counted.where("n > 1 or not stays"))
+    once = table.join(special.select(identity), identity, "left_anti")
+    again = table.join(special.where("stays").select(identity), identity, "left_semi").dropDuplicates([identity])
+    return once.unionByName(again)

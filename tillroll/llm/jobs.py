@@ -6,10 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillroll.llm import html_text, layouts, mixing, neighbours, packing, quality, simhash, training_order, url_filters, warc
+from tillroll.llm import (alignment, exact_copies, html_text, layouts, mixing, neighbours, packing, quality, simhash,
+                          training_order, url_filters, warc)
 from tillroll.session import checkpoint_root, fresh_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_TOKEN = 1
 SOURCE_WEIGHTS = [1, 2, 3]
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"),
@@ -21,8 +23,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+def tokenizer_file(name: str = WORD_TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +85,17 @@ def ordered_sequences(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     _, pieces = training_order.write_shards(documents, fresh_folder(spark, "shards"), tokenizer_file(), END_TOKEN)
     return pieces
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer share the text of every document."""
+    documents = _table(spark, folder, "documents")
+    aligned = alignment.align(documents, tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
+    return aligned.select("doc_id", *alignment.FIGURES, "n_best", "count_sum", "groups_sha256")
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays for every document when texts that differ in white space only are kept once."""
+    groups = exact_copies.copy_groups(_table(spark, folder, "documents"))
+    return groups.select(F.col("key").alias("doc_id"), F.col("keep").alias("keep_id"), "group_size", "kept",
+                         F.col("digest").alias("text_sha256"))
