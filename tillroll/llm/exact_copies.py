@@ -1,9 +1,9 @@
 """Exact duplicates: documents whose texts are equal once white space is deleted.
 
-Documents are grouped by 128 bits of the SHA-256 digest of the squeezed text.  Only texts whose hash occurs again are then
+Documents are grouped by 128 bits of the SHA-256 digest of the squeezed text.  To exclude collisions, texts of equal hash are
 compared byte by byte: a grouping by hash and text, reduced in each task before anything is moved, shows which hashes stand
-for more than one text.  Their documents are grouped by the text itself.  So a group always holds equal texts, and no group
-is ever gathered.
+for more than one text.  Their documents are grouped by the text itself.  So a group always holds equal texts, no group is
+ever gathered, and each text is shuffled once at most, however many copies there are.
 
 Of each group the document with the longest original text stays, then that with the smallest key.
 
@@ -43,12 +43,11 @@ def copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", h
     its place), ``group_size`` and ``kept``.
 
     ``digest`` is that of the squeezed text, ``length`` that of the original.  Fewer ``hash_digits`` give the same result
-    with more texts to compare.
+    with more collisions to part.
     """
     described = _described(documents, key, text, hash_digits)
     rows = described.drop("content").checkpoint()
-    repeated = measured(rows.groupBy("hash").count().where("count > 1").select("hash"))
-    texts = described.select("hash", "content").join(repeated, "hash", "left_semi").distinct()
+    texts = described.select("hash", "content").distinct()
     collided = measured(texts.groupBy("hash").count().where("count > 1").select("hash"))
 
     # ``told`` parts the texts of a collided hash; it is the same for all texts of any other.
