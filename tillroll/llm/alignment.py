@@ -33,7 +33,7 @@ from tillroll.llm.common import measured
 from tillroll.session import fresh_folder
 
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
-MOST_WORDS = 1_000_000  # kept between stretches; about 300 MB
+MOST_WORDS = 500_000  # kept between stretches; about 150 MB
 WORDS_AT_ONCE = 20_000
 WORDS_IN_TEXT = 50
 STRETCH = 4_000_000  # characters of text in a stored row, or one longer text
