@@ -25,6 +25,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -33,10 +34,11 @@ from tillroll.llm.common import measured
 from tillroll.session import fresh_folder
 
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
-MOST_WORDS = 500_000  # kept between stretches; about 150 MB
-WORDS_AT_ONCE = 20_000
+MOST_WORDS = 300_000  # kept between stretches; about 100 MB
+WORDS_AT_ONCE = 5_000
 WORDS_IN_TEXT = 50
-STRETCH = 4_000_000  # characters of text in a stored row, or one longer text
+STRETCH = 2_000_000  # bytes of text in a stored row, or one longer text
+ROW_GROUP = 16 << 20  # bytes; stored rows are large, and readers unpack a row group at once
 COMMON_PAIRS = 1 << 18
 FIGURES = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -211,9 +213,9 @@ def _length(texts: pa.LargeBinaryArray) -> int:
     return int(np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)[-1])
 
 
-def _stored_arrays(row: dict) -> tuple[np.ndarray, ...]:
-    return (np.frombuffer(row["ends"], np.int64), np.frombuffer(row["words"], np.int32),
-            np.frombuffer(row["links"], np.int64), np.frombuffer(row["link_ends"], np.int64))
+def _stored_arrays(batch: pa.RecordBatch, row: int) -> list[np.ndarray]:
+    kinds = {"ends": np.int64, "words": np.int32, "links": np.int64, "link_ends": np.int64}
+    return [np.frombuffer(batch.column(name)[row].as_buffer(), kind) for name, kind in kinds.items()]
 
 
 def _add_up(links: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -224,9 +226,10 @@ def _add_up(links: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    aligner.cache_clear()  # the worker may have aligned texts before
     for batch in batches:
-        for row in batch.to_pylist():
-            _, words, links, link_ends = _stored_arrays(row)
+        for row in range(len(batch)):
+            _, words, links, link_ends = _stored_arrays(batch, row)
             times = np.bincount(words, minlength=len(link_ends))
             pairs, counts = _add_up(links, np.repeat(times, np.diff(np.append(0, link_ends))))
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
@@ -246,24 +249,24 @@ def align(documents: DataFrame, tokenizer_a: str, tokenizer_b: str, key: str = "
     def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = aligner(tokenizer_a, tokenizer_b)
         for batch in batches:
-            texts = ["" if t is None else t for t in batch.column(1).to_pylist()]
+            keys, texts = batch.columns
+            upto = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
             start = 0
             while start < len(texts):
-                end, size = start + 1, len(texts[start])
-                while end < len(texts) and size + len(texts[end]) <= STRETCH:
-                    size, end = size + len(texts[end]), end + 1
-                yield pa.RecordBatch.from_pydict(_align(known, batch.column(0)[start:end], texts[start:end]))
+                before = upto[start - 1] if start else 0
+                end = max(start + 1, int(np.searchsorted(upto, before + STRETCH, "right")))
+                some = [text or "" for text in texts[start:end].to_pylist()]
+                yield pa.RecordBatch.from_pydict(_align(known, keys[start:end], some))
                 start = end
 
     stretches = documents.select(F.col(key), F.col(text).cast("string")).mapInArrow(
         stored, f"keys array<{key_type}>, digests array<string>, {', '.join(f'{c} array<bigint>' for c in FIGURES)}, "
                 "ends binary, words binary, links binary, link_ends binary")
     folder = fresh_folder(spark, "aligned")
-    stretches.write.option("compression", "zstd").parquet(folder)
+    stretches.write.options(**{"compression": "zstd", "parquet.block.size": ROW_GROUP}).parquet(folder)
     stretches = spark.read.parquet(folder)
 
-    arrays = ["ends", "words", "links", "link_ends"]
-    pairs = stretches.select(arrays).mapInArrow(_count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = stretches.select("ends", "words", "links", "link_ends").mapInArrow(_count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
     pairs = pairs.withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF)).checkpoint()
     highest = measured(pairs.groupBy("b").agg(F.max("n").alias("most")))
     pairs = measured(pairs.join(highest, "b").select("pair", "n", (F.col("n") == F.col("most")).cast("long").alias("best")))
@@ -274,8 +277,8 @@ def align(documents: DataFrame, tokenizer_a: str, tokenizer_b: str, key: str = "
     def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, n, best = (np.append(column, 0) for column in common.value)
         for batch in batches:
-            for i, row in enumerate(batch.select(arrays).to_pylist()):
-                ends, words, links, link_ends = _stored_arrays(row)
+            for i in range(len(batch)):
+                ends, words, links, link_ends = _stored_arrays(batch, i)
                 at = np.searchsorted(pair[:-1], links)
                 found = (pair[at] == links) & (at < len(pair) - 1)
                 at = np.where(found, at, len(pair) - 1)
