@@ -117,6 +117,62 @@ def test_demand_forecast_laws(spark, sf_small):
     assert len([r for r in out if r.kind == "future"]) == 4
 
 
+def _wavy_units(spark, weeks, keys=("a",), changed=None):
+    # Invented weekly units with a yearly swing, which trees can learn and a moving average cannot.
+    start = dt.date(2022, 1, 2)
+    rows = [(key, start + dt.timedelta(days=7 * i), 9000 if (key, i) == changed else 100 * (k + 1) + 90 * (i % 8 < 4))
+            for k, key in enumerate(keys) for i in range(weeks)]
+    return spark.createDataFrame(rows, "category string, week_end date, units bigint")
+
+
+def test_each_category_is_forecast_from_its_own_sales(spark):
+    forecast = lambda units: {(r.category, r.kind, r.week_end): tuple(r)
+                              for r in forecast_ops.demand_forecast(units, ["category"]).collect()}
+    plain = forecast(_wavy_units(spark, 120, "abc"))
+    other = forecast(_wavy_units(spark, 120, "abc", changed=("b", 100)))
+    own = lambda rows, *keys: {k: v for k, v in rows.items() if k[0] in keys}
+    assert own(plain, "a", "c") == own(other, "a", "c") and own(plain, "b") != own(other, "b")
+    alone = forecast_ops.demand_forecast(_wavy_units(spark, 120).drop("category")).collect()
+    assert sorted(map(tuple, alone)) == sorted(row[1:] for row in own(plain, "a").values())
+    baseline = forecast_ops.baseline_forecast(_wavy_units(spark, 120, "abc"), ["category"]).collect()
+    assert {(r.category, r.kind, r.week_end): (r.actual, r.prediction) for r in baseline} == {k: v[3:5] for k, v in plain.items()}
+    assert {row[6] for row in own(plain, "a").values()} == {"boosted_trees"}
+    assert len([k for k in own(plain, "a") if k[1] == "future"]) == 4
+    assert forecast_ops.demand_forecast(_wavy_units(spark, 47), ["category"]).count() == 0
+    longer = forecast_ops.demand_forecast(_wavy_units(spark, 120), ["category"], horizon=7)
+    assert longer.where("kind = 'future' and boosted is not null").count() == 7
+
+
+def test_backtest_knows_no_later_week(spark, monkeypatch):
+    weeks = 60
+    found = {r.horizon: r for r in forecast_ops.forecast_backtest(_wavy_units(spark, weeks)).collect()}
+    units = [float(r.units) for r in _wavy_units(spark, weeks).orderBy("week_end").collect()]
+    for horizon, row in found.items():
+        errors = []
+        for known in range(48, weeks - 3):
+            history = units[:known]
+            for _ in range(horizon):
+                history.append(sum(history[-4:]) / 4)
+            errors.append(abs(units[known + horizon - 1] - history[-1]))
+        assert row.origins == len(errors) == 9
+        assert abs(row.baseline_mae - sum(errors) / len(errors)) < 1e-9
+        assert row.boosted_mae <= row.boosted_rmse
+    assert sorted(found) == [1, 2, 3, 4]
+    # Only the last origin's forecasts meet the last week, and only as their fourth week.
+    changed = {r.horizon: r for r in forecast_ops.forecast_backtest(_wavy_units(spark, weeks, changed=("a", weeks - 1))).collect()}
+    assert [changed[h] == found[h] for h in (1, 2, 3, 4)] == [True, True, True, False]
+    assert forecast_ops.forecast_backtest(_wavy_units(spark, 51)).count() == 0
+    assert forecast_ops.forecast_backtest(_wavy_units(spark, 52)).count() == 4
+
+
+def test_boosted_trees_learn_steps_and_cope_with_ties():
+    from tillroll.functions.boosting import BoostedTrees
+    x = [[i, i % 2, 7] for i in range(80)]
+    trees = BoostedTrees(x, [10.0 * (row[0] >= 40) + row[1] for row in x])
+    assert abs(trees.predict([10, 1, 7]) - 1) < 0.3 and abs(trees.predict([70, 0, 7]) - 10) < 0.3
+    assert BoostedTrees([[1, 1]] * 5, [2.0] * 5).predict([1, 1]) == 2.0
+
+
 def test_report_has_a_row_for_each_anomaly(spark, sf_small, monkeypatch):
     found = spark.createDataFrame([("P1", 1.5), ("P2", None), ("P3", 2.0)], "entity string, anomaly_score double")
     forecast = spark.createDataFrame(

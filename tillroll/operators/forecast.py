@@ -10,9 +10,15 @@ per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.boosting import BoostedTrees
+
 LAGS = [1, 2, 4, 8]
 MIN_FEATURE_ROWS = 40
 MAX_HOLDOUT = 12
@@ -95,107 +101,136 @@ def baseline_forecast(units: DataFrame, keys: list[str] | None = None) -> DataFr
         .orderBy(*keys, "kind", "week_end")
 
 
+def errors(prediction: str, prefix: str = "") -> list[Column]:
+    """MAE, RMSE and MAPE % of a prediction (MAPE over non-zero actuals, null when every actual is 0)."""
+    err = F.col("actual") - F.col(prediction)
+    return [F.avg(F.abs(err)).alias(f"{prefix}mae"), F.sqrt(F.avg(err * err)).alias(f"{prefix}rmse"),
+            (F.lit(100.0) * F.avg(F.when(F.col("actual") != 0, F.abs(err) / F.abs("actual")))).alias(f"{prefix}mape_pct")]
+
+
 def forecast_metrics(forecast: DataFrame, model: str = "baseline",
                      prediction: str = "prediction") -> DataFrame:
-    """MAE, RMSE and MAPE % over the holdout rows (MAPE over non-zero actuals,
-    null when every actual is 0); no holdout rows give no row."""
-    hold = forecast.where(F.col("kind") == "holdout")
-    err = F.col("actual") - F.col(prediction)
-    return hold.agg(
-        F.count(F.lit(1)).cast("int").alias("holdout_weeks"),
-        F.avg(F.abs(err)).alias("mae"),
-        F.sqrt(F.avg(err * err)).alias("rmse"),
-        (F.lit(100.0) * F.avg(F.when(F.col("actual") != 0, F.abs(err) / F.abs("actual")))).alias("mape_pct"),
-    ).where(F.col("holdout_weeks") > 0).select(F.lit(model).alias("model"), "*")
+    """Errors over the holdout rows; no holdout rows give no row."""
+    return forecast.where(F.col("kind") == "holdout").agg(
+        F.count(F.lit(1)).cast("int").alias("holdout_weeks"), *errors(prediction)).where(F.col("holdout_weeks") > 0).select(F.lit(model).alias("model"), "*")
 
 
 # --------------------------------------------------------------------------
-# Boosted regression trees against the moving-average baseline
+# Boosted regression trees against the moving-average baseline.  A series is
+# bounded by the calendar, so each is fitted and forecast in one task, and
+# many series are forecast side by side.
 
-TREE_PARAMS = {"maxIter": 120, "maxDepth": 3, "stepSize": 0.04, "subsamplingRate": 0.9,
-               "seed": 42}
 # The trees are chosen only when their holdout MAE beats the baseline's by 2 %.
 SELECTION_MARGIN = 0.98
+BACKTEST_HISTORY = 47
 
+FORECAST_COLUMNS = ("week_end date, kind string, actual double, baseline double, "
+                    "boosted double, selected_model string")
 
-def _features_of(history: list[float], week_end) -> list[float]:
+
+def _features_of(history: list[float], week_end: dt.date) -> list[float]:
     """The feature vector of the week after ``history``: lags 1, 2, 4, 8,
     the mean of the last 4 values, month and ISO week of ``week_end``."""
-    return [history[-1], history[-2], history[-4], history[-8], sum(history[-4:]) / 4.0,
+    return [*(history[-lag] for lag in LAGS), sum(history[-4:]) / 4.0,
             float(week_end.month), float(week_end.isocalendar()[1])]
 
 
-def _fit_trees(train: DataFrame):
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
-    assembled = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(train)
-    return GBTRegressor(featuresCol="features", labelCol="y", **TREE_PARAMS).fit(assembled.coalesce(1))
+def _trees_of(weeks: list[dt.date], units: list[float]) -> BoostedTrees:
+    rows = range(max(LAGS), len(units))
+    return BoostedTrees([_features_of(units[:i], weeks[i]) for i in rows], [units[i] for i in rows])
 
 
-def _recursive_trees(model, history: list[float], weeks: list) -> list[float]:
-    """Predict ``weeks`` one after another, each from the history extended
-    by the previous predictions, floored at 0."""
-    from pyspark.ml.linalg import Vectors
+def _ahead(predict: Callable[[list[float], dt.date], float], history: list[float], weeks: list[dt.date]) -> list[float]:
+    """Predicts ``weeks`` one after another, each from the history extended by the predictions before it."""
     history = list(history)
-    out = []
     for week in weeks:
-        p = max(0.0, float(model.predict(Vectors.dense(_features_of(history, week)))))
-        out.append(p)
-        history.append(p)
-    return out
+        history.append(predict(history, week))
+    return history[len(history) - len(weeks):]
+
+
+def _by_mean(history: list[float], week: dt.date) -> float:
+    return sum(history[-4:]) / 4.0
+
+
+def _by_trees(trees: BoostedTrees) -> Callable[[list[float], dt.date], float]:
+    return lambda history, week: max(0.0, trees.predict(_features_of(history, week)))
+
+
+def _weeks_after(week: dt.date, count: int) -> list[dt.date]:
+    return [week + dt.timedelta(days=7 * k) for k in range(1, count + 1)]
+
+
+def _forecast_series(weeks: list[dt.date], units: list[float], horizon: int) -> list[tuple]:
+    features = len(units) - max(LAGS)
+    if features < MIN_FEATURE_ROWS:
+        return []
+    known = len(units) - min(MAX_HOLDOUT, features // 4)
+    held, actual = weeks[known:], units[known:]
+    baseline = _ahead(_by_mean, units[:known], held)
+    boosted = _ahead(_by_trees(_trees_of(weeks[:known], units[:known])), units[:known], held)
+    errors = [sum(abs(a - p) for a, p in zip(actual, predicted)) for predicted in (boosted, baseline)]
+    trees_win = errors[0] < SELECTION_MARGIN * errors[1]
+    selected = "boosted_trees" if trees_win else "baseline"
+    coming = _weeks_after(weeks[-1], horizon)
+    later = _ahead(_by_trees(_trees_of(weeks, units)), units, coming) if trees_win else [None] * horizon
+    return [(week, "holdout", a, b, t, selected) for week, a, b, t in zip(held, actual, baseline, boosted)] + [
+        (week, "future", None, b, t, selected) for week, b, t in zip(coming, _ahead(_by_mean, units, coming), later)]
+
+
+def _spread_over_tasks(table: DataFrame, keys: list[str]) -> DataFrame:
+    """Series are small but take long, so their number decides on the tasks, not their size in bytes."""
+    return table.repartition(2 * table.sparkSession.sparkContext.defaultParallelism, *keys) if keys else table
+
+
+def demand_forecast(units: DataFrame, keys: list[str] | None = None, horizon: int = HORIZON) -> DataFrame:
+    """Baseline and boosted-tree forecasts of weekly unit series over the
+    chronological holdout and ``horizon`` weeks ahead, with the selected model.
+
+    There is one series for each value of ``keys``, which no other series
+    influences.  Series with fewer than 40 feature rows give no rows.
+    """
+    keys = list(keys or [])
+    types = [units.schema[key] for key in keys]
+    schema = ", ".join([*(f"`{t.name}` {t.dataType.simpleString()}" for t in types), FORECAST_COLUMNS])
 
+    def forecast(series: pa.Table) -> pa.Table:
+        ordered = series.sort_by("week_end")
+        rows = _forecast_series(ordered["week_end"].to_pylist(), ordered["units"].cast(pa.float64()).to_pylist(), horizon)
+        names = [column.split()[0] for column in FORECAST_COLUMNS.split(", ")]
+        kinds = [pa.date32(), pa.string(), pa.float64(), pa.float64(), pa.float64(), pa.string()]
+        found = [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * len(names), kinds)]
+        own = [pa.array([series[key][0].as_py()] * len(rows), series[key].type) for key in keys]
+        return pa.table([*own, *found], names=[*keys, *names])
 
-DEMAND_FORECAST_SCHEMA = ("week_end date, kind string, actual double, baseline double, "
-                          "boosted double, selected_model string")
+    return _spread_over_tasks(units, keys).groupBy(*keys).applyInArrow(forecast, schema).orderBy(*keys, "kind", "week_end")
 
 
-def demand_forecast(units: DataFrame) -> DataFrame:
-    """Baseline and boosted-tree forecasts of the weekly unit series over the
-    chronological holdout and four weeks ahead, with the selected model.
+def forecast_backtest(units: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Errors of both models one to ``horizon`` weeks ahead, over every week of the series at which a forecast could have
+    been made: with ``BACKTEST_HISTORY`` weeks before it and ``horizon`` weeks after it.
 
-    The weekly series is bounded by the calendar (one row per week), so it
-    is brought to the driver to run the inherently sequential recursion;
-    both tree fits run on Spark.  Fewer than 40 feature rows give no rows.
+    Each such week is a task of its own, which gets the history up to that week only.
     """
-    import datetime as dt
-
-    spark = units.sparkSession
-    feats = forecast_features(units).persist()
-    n_feat = feats.count()
-    if n_feat < MIN_FEATURE_ROWS:
-        feats.unpersist()
-        return spark.createDataFrame([], DEMAND_FORECAST_SCHEMA)
-    series = [(r["week_end"], float(r["units"])) for r in units.orderBy("week_end").collect()]
-    baseline = {(r["week_end"], r["kind"]): r["prediction"]
-                for r in baseline_forecast(units).collect()}
-    holdout = feats.where("is_holdout").orderBy("week_end").select("week_end", "y").collect()
-    first_holdout = holdout[0]["week_end"]
-    pre = [y for w, y in series if w < first_holdout]
-    hold_weeks = [r["week_end"] for r in holdout]
-    hold_actual = [r["y"] for r in holdout]
-    # The holdout fit and the refit on all rows are independent Spark jobs;
-    # they run side by side and the refit is used only if trees win.
-    from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        holdout_fit = pool.submit(_fit_trees, feats.where(~F.col("is_holdout")))
-        full_fit = pool.submit(_fit_trees, feats)
-        model, full_model = holdout_fit.result(), full_fit.result()
-    boosted_hold = _recursive_trees(model, pre, hold_weeks)
-    base_hold = [baseline[(w, "holdout")] for w in hold_weeks]
-    mae_trees = sum(abs(a - p) for a, p in zip(hold_actual, boosted_hold)) / len(hold_actual)
-    mae_base = sum(abs(a - p) for a, p in zip(hold_actual, base_hold)) / len(hold_actual)
-    selected = "boosted_trees" if mae_trees < SELECTION_MARGIN * mae_base else "baseline"
-    last = series[-1][0]
-    future_weeks = [last + dt.timedelta(days=7 * k) for k in range(1, HORIZON + 1)]
-    boosted_future = [None] * HORIZON
-    if selected == "boosted_trees":
-        boosted_future = _recursive_trees(full_model, [y for _, y in series], future_weeks)
-    feats.unpersist()
-    rows = [(w, "holdout", a, b, t, selected)
-            for w, a, b, t in zip(hold_weeks, hold_actual, base_hold, boosted_hold)]
-    rows += [(w, "future", None, baseline[(w, "future")], t, selected)
-             for w, t in zip(future_weeks, boosted_future)]
-    return spark.createDataFrame(rows, DEMAND_FORECAST_SCHEMA).orderBy("kind", "week_end")
+    series = units.agg(F.array_sort(F.collect_list(F.struct("week_end", F.col("units").cast("double").alias("y")))).alias("s"))
+    origins = series.where(F.size("s") > BACKTEST_HISTORY + horizon).select(
+        "s", F.explode(F.sequence(F.lit(BACKTEST_HISTORY + 1), F.size("s") - horizon)).alias("known")).select(
+        "known", F.slice("s", F.lit(1), F.col("known")).alias("history"),
+        F.slice("s", F.col("known") + 1, F.lit(horizon)).alias("coming"))
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                weeks, known = [r["week_end"] for r in row["history"]], [r["y"] for r in row["history"]]
+                coming = _weeks_after(weeks[-1], horizon)
+                yield pa.RecordBatch.from_pydict({
+                    "horizon": pa.array(range(1, horizon + 1), pa.int32()), "actual": [r["y"] for r in row["coming"]],
+                    "baseline": _ahead(_by_mean, known, coming),
+                    "boosted": _ahead(_by_trees(_trees_of(weeks, known)), known, coming)})
+
+    predicted = _spread_over_tasks(origins, ["known"]).mapInArrow(
+        predict, "horizon int, actual double, baseline double, boosted double")
+    return predicted.groupBy("horizon").agg(
+        F.count("*").alias("origins"), *errors("baseline", "baseline_"), *errors("boosted", "boosted_")).orderBy("horizon")
 
 
 def _forecast_features_sql() -> str:

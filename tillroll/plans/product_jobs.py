@@ -103,11 +103,23 @@ def baseline_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast_ops.baseline_forecast(weekly_units(spark, base_dir))
 
 
+def _weekly_units_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weekly_ops.weekly_series(sales_detail(spark, base_dir), "quantity", "units",
+                                    keys=["category"], bound_keys=["category"])
+
+
 def baseline_forecast_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tillroll.operators.weekly import weekly_series
-    units = weekly_series(sales_detail(spark, base_dir), "quantity", "units",
-                          keys=["category"], bound_keys=["category"])
-    return forecast_ops.baseline_forecast(units, keys=["category"])
+    return forecast_ops.baseline_forecast(_weekly_units_by_category(spark, base_dir), keys=["category"])
+
+
+def demand_forecast_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Demand forecast of every category, each from its own sales alone."""
+    return forecast_ops.demand_forecast(_weekly_units_by_category(spark, base_dir), keys=["category"])
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far both forecast models were off, one to four weeks ahead, over the whole history."""
+    return forecast_ops.forecast_backtest(weekly_units(spark, base_dir))
 
 
 def forecast_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
