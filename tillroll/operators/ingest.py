@@ -493,6 +493,12 @@ SELECT file_name, line_id, transaction_id, ({_SQL_DATE}) AS date, customer_id, p
 FROM t
 """
 
+DAILY_SALES_SQL = f"""
+SELECT date, region, category, count(*) AS lines, sum(quantity)::BIGINT AS units, sum(revenue)::DECIMAL(26,2) AS revenue,
+       sum(cost)::DECIMAL(26,2) AS cost, sum(profit)::DECIMAL(26,2) AS profit
+FROM ({INGEST_POS_FILES_SQL}) GROUP BY ALL
+"""
+
 INGEST_AUDIT_SQL = f"""
 WITH {_SQL_VERDICTS},
 ok AS ({INGEST_POS_FILES_SQL}),
