@@ -26,6 +26,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -34,7 +35,7 @@ from tillroll.llm.common import measured
 from tillroll.session import fresh_folder
 
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
-MOST_WORDS = 300_000  # kept between stretches; about 100 MB
+MOST_WORDS = 200_000  # kept between stretches; about 60 MB
 WORDS_AT_ONCE = 5_000
 WORDS_IN_TEXT = 50
 STRETCH = 2_000_000  # bytes of text in a stored row, or one longer text
@@ -202,7 +203,8 @@ def _align(known: Aligner, keys: pa.Array, texts: list[str]) -> dict[str, list]:
     words = place[words]
     sizes = known.link_ends[distinct + 1] - known.link_ends[distinct]
     links = known.links[_spread(known.link_ends[distinct], sizes)]
-    binary = lambda values, kind: [np.ascontiguousarray(values, kind).tobytes()]
+    # Compressed here, so that neither Spark nor Arrow ever holds the arrays at full length.
+    binary = lambda values, kind: [zstandard.compress(np.ascontiguousarray(values, kind).tobytes())]
     return {"keys": pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys), "digests": [digests],
             **{name: [row.tolist()] for name, row in zip(FIGURES, figures)},
             "ends": binary(ends, np.int64), "words": binary(words, np.int32),
@@ -215,7 +217,7 @@ def _length(texts: pa.LargeBinaryArray) -> int:
 
 def _stored_arrays(batch: pa.RecordBatch, row: int) -> list[np.ndarray]:
     kinds = {"ends": np.int64, "words": np.int32, "links": np.int64, "link_ends": np.int64}
-    return [np.frombuffer(batch.column(name)[row].as_buffer(), kind) for name, kind in kinds.items()]
+    return [np.frombuffer(zstandard.decompress(batch.column(name)[row].as_buffer()), kind) for name, kind in kinds.items()]
 
 
 def _add_up(links: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -263,7 +265,7 @@ def align(documents: DataFrame, tokenizer_a: str, tokenizer_b: str, key: str = "
         stored, f"keys array<{key_type}>, digests array<string>, {', '.join(f'{c} array<bigint>' for c in FIGURES)}, "
                 "ends binary, words binary, links binary, link_ends binary")
     folder = fresh_folder(spark, "aligned")
-    stretches.write.options(**{"compression": "zstd", "parquet.block.size": ROW_GROUP}).parquet(folder)
+    stretches.write.option("parquet.block.size", ROW_GROUP).parquet(folder)
     stretches = spark.read.parquet(folder)
 
     pairs = stretches.select("ends", "words", "links", "link_ends").mapInArrow(_count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
