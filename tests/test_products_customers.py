@@ -60,3 +60,12 @@ def test_rfm_reconciles(spark, sf_small):
     assert min(r.recency for r in rows) == 1
     assert sum(r.monetary for r in rows) == ov.revenue
     assert len(rows) == ov.customers
+
+
+def test_customer_estimates_hold_for_small_and_large_products(spark):
+    # Invented: 4,000 products with 15 customers each, and one with 60,000.
+    small = spark.range(60_000).selectExpr("concat('p', id % 4000) AS product_id", "concat('c', id) AS customer_id")
+    large = spark.range(120_000).selectExpr("'large' AS product_id", "concat('c', id % 60000) AS customer_id")
+    found = {r.product_id: r.customers_estimate for r in prod_ops.approx_product_demand(small.union(large)).collect()}
+    assert abs(found.pop("large") - 60_000) <= 3_000
+    assert len(found) == 4000 and set(found.values()) == {15}
