@@ -88,6 +88,46 @@ def test_other_sources_do_not_change_how_well_one_is_fitted(spark):
     assert centre(slow + calm) == pytest.approx(centre(slow), abs=1e-9)
 
 
+def test_one_more_text_changes_no_clear_verdict(spark):
+    rng = random.Random(21)
+    long_words = lambda: " ".join("".join(rng.choices("aeioulnrst", k=rng.randint(12, 20))) for _ in range(60))
+    # Made up for the test: few and many texts of two languages, with one junk text in each.
+    rows = [("en", sentence(rng)) for _ in range(101)] + [("fi", long_words()) for _ in range(101)]
+    junk = [(lang, " ".join(w + "###" for w in text.split())) for lang, text in (rows[0], rows[-1])]
+    for size in (1, 12, 100, 101):
+        some = rows[:size] + rows[101:101 + size] + (junk if size > 2 else [])
+        table = spark.createDataFrame([(i, text, lang, "s") for i, (lang, text) in enumerate(some)],
+                                      "doc_id long, text string, lang string, source string")
+        verdicts = {r.doc_id: r.kept for r in quality.quality_verdicts(table).collect()}
+        assert verdicts == {i: i < 2 * size for i in range(len(some))}, size
+
+
+def test_centre_and_scatter_are_those_of_the_tightest_three_quarters(spark):
+    rng = np.random.default_rng(4)
+    count = 3000
+    words = np.full(count, 400)
+    letters = (400 * np.exp(rng.normal(1.6, 0.2, count))).astype(int)
+    symbols, lines = (400 * rng.normal(0.5, 0.1, count) ** 2).astype(int), (40 * rng.normal(0.5, 0.1, count) ** 2).astype(int)
+    letters[:450], symbols[:450] = 8000, 1600  # a cluster of junk
+    table = np.stack([words, letters, symbols, lines, rng.integers(0, 40, count)], 1)
+    schema = "lang string, source string, " + ", ".join(f"{c} long" for c in quality.STATISTICS)
+    _, models = quality.fit(spark.createDataFrame([("en", "a", *map(int, row)) for row in table], schema))
+    found = models.where("scope.level = 2").first()
+
+    n = table[:, 0] + quality.PRIOR_WORDS
+    x = np.stack([np.log((table[:, 1] + 250) / n), np.sqrt(table[:, 2] / n), np.sqrt(10 * table[:, 3] / n), table[:, 4] / n], 1)
+    harmless = np.diag(list(quality.HARMLESS_SPREAD.values())) ** 2
+    core = x[450:]
+    for _ in range(50):
+        centre, scatter = core.mean(0), np.cov(core.T, bias=True)
+        distance = np.einsum("ij,jk,ik->i", x - centre, np.linalg.inv(scatter + harmless), x - centre)
+        core = x[np.argsort(distance)[:int(0.75 * count)]]
+    assert found["n"] == count
+    assert [found[f"m_{i}"] for i in range(4)] == pytest.approx(centre, abs=0.01)
+    expected = scatter * quality._core_factor()
+    assert [found[f"c_{i}_{i}"] for i in range(4)] == pytest.approx(np.diag(expected), rel=0.1)
+
+
 def test_quality_keeps_columns(documents):
     kept = quality.keep_good(documents)
     assert kept.columns == documents.columns

@@ -10,11 +10,13 @@ All of it is DataFrame code.  A concentration step is one aggregation over the s
 distance within their group, and each bin carries the sums from which the next centre and scatter follow, so no group is
 ever gathered or sorted.
 
+Every language and source has a model of its own.  Few texts say little about what is normal, so a source's centre and scatter
+are drawn towards those of its language, a language's towards those of all texts, and these towards ordinary prose.  The pull
+fades smoothly as a group grows: no group size switches between two ways of judging.
+
 Defined results: a null or empty text has zero statistics and fails the length limit.  Null languages and sources are
-groups of their own.  Sources under ``MIN_GROUP`` texts are judged by all texts of their language.  If the whole language
-has fewer, its own medians are the centre, and the scatter is that of all texts around the medians of their languages.  In
-a table of fewer than ``MIN_GROUP`` texts only the fixed limits apply.  Repeated rows are judged alike.  An empty table
-gives an empty result.  Other columns of the input are passed through unchanged.
+groups of their own.  Repeated rows are judged alike.  An empty table gives an empty result.  Other columns of the input are
+passed through unchanged.
 """
 
 from __future__ import annotations
@@ -42,13 +44,14 @@ PAIRS = [(i, j) for i in range(len(PARTS)) for j in range(i + 1)]
 PRIOR_WORDS = 50
 PRIOR_WORD_LENGTH = 5.0
 
-MIN_GROUP = 100
-ALL = "all"  # the scope of languages that are small as a whole
+# A group's own centre and scatter count as much as those of the wider group around it once it has this many texts.
+TRUSTED = 50
+# Languages differ from each other, and all texts from ordinary prose, by about this much.
+VARIETY = {"word_length": 0.7, "symbols": 0.2, "dup_lines": 0.2, "repeats": 0.1}
 CORE = 0.75
-# A group's concentration steps end when its own log-determinant moves by less than SETTLED, or after MAX_STEPS; each step
-# can only lower a determinant, so a stop leaves a usable, slightly wider core.
+# A group's concentration steps end when one lowers its log-determinant by less than this.  The harmless spread bounds the
+# determinant from below, so they always end.
 SETTLED = 0.02
-MAX_STEPS = 8
 MAX_DISTANCE2 = 25.0
 
 
@@ -158,34 +161,11 @@ def _with_distance(rows: DataFrame) -> DataFrame:
     return rows.withColumn("distance2", sum(F.col(y) ** 2 for y in solved)).drop(*solved)
 
 
-def _groups(vectors: DataFrame) -> DataFrame:
-    """One row per language and source.
-
-    ``scope`` names the texts that define what is normal for the group, ``informs`` all scopes that its own texts count for,
-    and ``home_i`` are the medians of its language, from which vectors are measured in the scope ``ALL``.
-    """
-    sizes = vectors.groupBy("_lang", "_source").agg(F.count("*").alias("n"))
-    by_lang = Window.partitionBy("_lang")
-    large, common = F.col("n") >= MIN_GROUP, F.sum("n").over(by_lang) >= MIN_GROUP
-    source, lang = (F.to_json(F.struct(F.lit(len(by)).alias("by"), *by)) for by in (["_lang", "_source"], ["_lang"]))
-    scopes = measured(sizes.select("_lang", "_source", F.when(large, source).when(common, lang).otherwise(ALL).alias("scope"),
-                                   lang.alias("of_lang")))
-    used = F.max(F.col("scope") == F.col("of_lang")).over(by_lang)
-    homes = [f"home_{i}" for i in range(len(PARTS))]
-    if scopes.where(F.col("scope") == ALL).isEmpty():
-        of_all, scopes = F.lit(None), scopes.withColumns({home: F.lit(0.0) for home in homes})
-    else:
-        medians = _quartiles(vectors.withColumn("scope", lang)).select(
-            F.col("scope").alias("of_lang"), *(F.col(f"{i}_m").alias(home) for i, home in enumerate(homes)))
-        of_all, scopes = F.lit(ALL), scopes.join(medians, "of_lang")
-    informs = F.array_distinct(F.array_compact(F.array("scope", F.when(used, F.col("of_lang")), of_all)))
-    return scopes.select("_lang", "_source", "scope", informs.alias("informs"), *homes)
-
-
-def _from_home() -> dict[str, Column]:
-    """The vector of a row that has met its group, as its scope measures it."""
-    return {part: F.col(part) - F.when(F.col("scope") == ALL, F.col(f"home_{i}")).otherwise(0.0)
-            for i, part in enumerate(PARTS)}
+def _scopes(lang: Column, source: Column) -> dict[str, Column]:
+    """The groups that a text belongs to, widest first.  Within a struct, which is never null itself, nulls meet in joins."""
+    none = lambda column: F.when(F.lit(False), column)
+    return {name: F.struct(F.lit(level).alias("level"), l.alias("lang"), s.alias("source")) for level, (name, l, s) in enumerate(
+        [("of_all", none(lang), none(source)), ("of_lang", lang, none(source)), ("scope", lang, source)])}
 
 
 def _moments(binned: DataFrame) -> DataFrame:
@@ -231,20 +211,19 @@ def _starts(vectors: DataFrame) -> DataFrame:
 
 
 def fit(statistics: DataFrame, lang: str = "lang", source: str = "source") -> tuple[DataFrame, DataFrame]:
-    """Group table and one robust model per group, from documents that carry ``STATISTICS``.
+    """Group table, and the robust centre (``m_i``), scatter (``c_i_j``) and size of every source, language and all texts.
 
     Every step reads ``statistics`` again, so pass a stored table without the texts.
     """
+    scopes = _scopes(F.col("_lang"), F.col("_source"))
     slim = statistics.where(~breaks_limits()).select(
         F.col(lang).alias("_lang"), F.col(source).alias("_source"), *(c.alias(p) for p, c in _vector().items()))
-    groups = measured(_groups(slim))
-    informed = groups.withColumn("scope", F.explode("informs"))
-    vectors = slim.join(informed, slim["_lang"].eqNullSafe(informed["_lang"])
-                        & slim["_source"].eqNullSafe(informed["_source"])).select(
-        "scope", *(c.alias(p) for p, c in _from_home().items()))
+    groups = measured(slim.select("_lang", "_source").distinct().withColumns(scopes))
+    vectors = slim.select(F.explode(F.array(*scopes.values())).alias("scope"), *PARTS)
 
     models = measured(_with_root(_starts(vectors)).withColumn("moves", F.lit(True)))
-    for step in range(MAX_STEPS):
+    first = True
+    while first or not models.where("moves").isEmpty():
         near = (_with_distance(vectors.join(models.where("moves"), "scope"))
                 .groupBy("scope", "start", F.floor(8 * F.log2(F.col("distance2") + 1e-6)).alias("bin")).agg(*_sums()))
         by_scope = Window.partitionBy("scope", "start")
@@ -252,33 +231,46 @@ def fit(statistics: DataFrame, lang: str = "lang", source: str = "source") -> tu
         core = (near.withColumn("before", before).withColumn("all", F.sum("n").over(by_scope))
                 .where(F.col("before") < CORE * F.col("all")))
         last = models.select("scope", "start", F.col("log_det").alias("_last"))
-        moves = F.lit(step == 0) | (F.abs(F.col("log_det") - F.col("_last")) >= SETTLED)
+        moves = F.lit(first) | (F.col("_last") - F.col("log_det") >= SETTLED)
         moved = _with_root(_moments(core)).join(last, ["scope", "start"]).withColumn("moves", moves).drop("_last")
         previous, models = models, measured(moved.unionByName(models.where("not moves")))
         previous.unpersist()
-        if models.where("moves").isEmpty():
-            break
+        first = False
 
     best = Window.partitionBy("scope").orderBy("log_det", "start")
     factor = _core_factor()
     final = (models.withColumn("_rank", F.row_number().over(best)).where("_rank = 1")
              .select("scope", *(f"m_{i}" for i in range(len(PARTS))),
                      *((F.col(f"c_{i}_{j}") * factor).alias(f"c_{i}_{j}") for i, j in PAIRS)))
-    sizes = vectors.groupBy("scope").count().where(F.col("count") >= MIN_GROUP).select("scope")
-    return groups, measured(_with_root(final.join(sizes, "scope")))
+    return groups, measured(final.join(vectors.groupBy("scope").agg(F.count("*").alias("n")), "scope"))
+
+
+def _blended(groups: DataFrame, models: DataFrame) -> DataFrame:
+    """The groups with the centre and scatter that their texts are judged by."""
+    ordinary = [math.log(PRIOR_WORD_LENGTH), 0.0, 0.0, 0.0]
+    wider = {f"m_{i}": F.lit(x) for i, x in enumerate(ordinary)} | {f"c_{i}_{j}": F.lit(0.0) for i, j in PAIRS}
+    variety = {f"c_{i}_{i}": x ** 2 for i, x in enumerate(VARIETY.values())}
+    for scope in ("of_all", "of_lang", "scope"):
+        own = models.select(F.col("scope").alias(scope), (F.col("n") / (F.col("n") + TRUSTED)).alias("_trust"),
+                            *(F.col(c).alias(f"_{c}") for c in wider))
+        apart = {} if scope == "scope" else variety
+        groups = groups.join(own, scope).withColumns({
+            c: F.col("_trust") * F.col(f"_{c}") + (1 - F.col("_trust")) * (value + apart.get(c, 0.0))
+            for c, value in wider.items()}).drop("_trust", *(f"_{c}" for c in wider))
+        wider = {c: F.col(c) for c in wider}
+    return _with_root(groups.drop("of_all", "of_lang", "scope"))
 
 
 def judge(documents: DataFrame, groups: DataFrame, models: DataFrame,
           lang: str = "lang", source: str = "source") -> DataFrame:
     """Documents that carry ``STATISTICS`` with ``base_failed``, ``distance2`` and ``kept``."""
-    helpers = [*PARTS, *(c for c in models.columns if c != "scope")]
     results = ["base_failed", "distance2", "kept"]
     own = F.struct(*(documents[f"`{c}`"] for c in documents.columns if c not in results)).alias("_own")
-    known = measured(groups.join(models, "scope", "left"))
+    known = measured(_blended(groups, models))
     rows = documents.select(own, breaks_limits().alias("base_failed"), *(c.alias(p) for p, c in _vector().items()))
     rows = rows.join(known, F.col(f"_own.`{lang}`").eqNullSafe(F.col("_lang"))
-                     & F.col(f"_own.`{source}`").eqNullSafe(F.col("_source")), "left").withColumns(_from_home())
-    judged = _with_distance(rows).drop(*helpers)
+                     & F.col(f"_own.`{source}`").eqNullSafe(F.col("_source")), "left")
+    judged = _with_distance(rows)
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance2") <= MAX_DISTANCE2, F.lit(True))
     return judged.withColumn("kept", kept).select("_own.*", *results)
 
