@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import ingest as ops
 from tillroll.operators import profile as profile_ops
+from tillroll.operators import repair as repair_ops
 from tillroll.operators import star as star_ops
 from tillroll.operators.ingest_run import write_run
 from tillroll.session import fresh_folder
@@ -104,3 +105,9 @@ def top_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_profile_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile_ops.approx_profile_quantiles(sales_detail(spark, base_dir))
+
+
+def repair_fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the repaired fact table and the quarantine to a new folder below the checkpoint root; returns the lines of both."""
+    tables = read_star(spark, base_dir)
+    return repair_ops.write_repaired(tables["fact_sales"], tables, fresh_folder(spark, "repaired"))

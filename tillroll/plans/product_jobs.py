@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import anomalies as anomaly_ops
 from tillroll.operators import customers as customer_ops
 from tillroll.operators import forecast as forecast_ops
+from tillroll.operators import migration as migration_ops
+from tillroll.operators import planning as planning_ops
 from tillroll.operators import products as product_ops
 from tillroll.operators import segments as segment_ops
 from tillroll.operators import weekly as weekly_ops
@@ -150,3 +152,11 @@ def weekly_units_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     return product_ops.products_bought_together(sales_detail(spark, base_dir))
+
+
+def product_demand_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return planning_ops.product_demand_ranges(sales_detail(spark, base_dir))
+
+
+def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return migration_ops.segment_migration(sales_detail(spark, base_dir))

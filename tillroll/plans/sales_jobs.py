@@ -11,7 +11,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tillroll.operators import cube as cube_ops
+from tillroll.operators import planning as planning_ops
 from tillroll.operators import sales as ops
+from tillroll.session import fresh_folder
 from tillroll.sources.sales_view import sales_detail
 from tillroll.sources.tables import read_star, read_table
 
@@ -108,3 +111,14 @@ def registered_views(spark: SparkSession, base_dir: str) -> DataFrame:
         listed.append(table.agg(F.count("*").alias("rows")).select(
             F.lit(name).alias("view_name"), F.array(*(F.lit(c) for c in table.columns)).alias("columns"), "rows"))
     return reduce(DataFrame.unionByName, listed)
+
+
+def promotion_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    return planning_ops.promotion_effect(sales_detail(spark, base_dir))
+
+
+def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the cube to a new folder below the checkpoint root, where dashboards can read it, and returns it."""
+    target = fresh_folder(spark, "sales-cube")
+    cube_ops.sales_cube(sales_detail(spark, base_dir)).write.parquet(target)
+    return spark.read.parquet(target)
