@@ -106,6 +106,35 @@ def test_segmentation_laws(spark, sf_small):
     assert len(profiles) == best and sum(p.customers for p in profiles) == r.count()
 
 
+def test_clusters_are_nearest_means_and_never_empty(spark):
+    import numpy as np
+    rng = np.random.default_rng(1)
+    # Invented customers: five tight groups and one that is far away and small.
+    middles = rng.normal(size=(5, 3)) * 3
+    points = np.concatenate([middles[i % 5] + rng.normal(size=3) * 0.1 for i in range(400)] + [[40.0, 0, 0]] * 2).reshape(-1, 3)
+    rows = [(f"c{i}", *map(float, p)) for i, p in enumerate(points)]
+    features = spark.createDataFrame(rows, "customer_id string, z_recency double, z_frequency double, z_monetary double")
+    evaluation, models = segment_ops.fit_candidates(features, n_init=4)
+    inertia = {r.k: r.inertia for r in evaluation.collect()}
+    assert sorted(inertia) == sorted(models) == [2, 3, 4, 5, 6]
+    for k, model in models.items():
+        labels = np.array([r.cluster for r in model.transform(features).orderBy(F.expr("int(substr(customer_id, 2))")).collect()])
+        means = np.array([points[labels == c].mean(0) for c in range(k)])
+        distance = ((points[:, None] - means[None]) ** 2).sum(2)
+        assert (distance[np.arange(len(points)), labels] <= distance.min(1) + 0.05).all()
+        assert abs(inertia[k] - distance.min(1).sum()) <= 0.01 * inertia[k] + 0.1
+    assert inertia[6] < 400 * 3 * 0.02
+
+
+def test_an_empty_cluster_starts_again(spark):
+    import numpy as np
+    rows = [(f"c{i}", float(i % 4), 0.0, 0.0, i) for i in range(40)]
+    features = spark.createDataFrame(rows, "customer_id string, z_recency double, z_frequency double, z_monetary double, _hash long")
+    away = np.array([[0.0, 0, 0], [900.0, 0, 0], [901.0, 0, 0], [902.0, 0, 0]])
+    cost, centers = segment_ops._lloyd(features, {(4, 0): away})[4, 0]
+    assert cost == 0 and sorted(centers[:, 0]) == [0, 1, 2, 3]
+
+
 def test_demand_forecast_laws(spark, sf_small):
     out = jobs.demand_forecast(spark, sf_small).collect()
     assert {r.selected_model for r in out} in ({"baseline"}, {"boosted_trees"})

@@ -5,12 +5,12 @@ with the cluster count chosen by Euclidean silhouette.
   population deviations are one global aggregate joined through a constant
   key.
 * Spark's k-means fits one initialisation per job sequence; here all
-  k x 10 seeded models advance together: k-means++ seeding draws one
-  weighted sample per model per step, and each Lloyd step assigns every
-  customer to the nearest centre of every model (the centres are a small
-  literal list inside the expression) and averages per (model, cluster) in
-  a single aggregation.  The best of ten initialisations per k by inertia
-  is kept.
+  k x 10 seeded models advance together.  Each partition sums its customers
+  per model and cluster in NumPy, so a step moves a few hundred rows,
+  however many customers there are.  Steps go on until every model has
+  settled.  A cluster that loses all its customers starts again at the
+  customer farthest from its centre, so a model of k clusters keeps k.  The
+  best of ten initialisations per k by inertia is kept.
 * Spark's clustering evaluator offers squared-Euclidean and cosine
   silhouettes only, so the Euclidean silhouette is computed on a seeded
   hash sample of at most 2000 customers: the sample (a bounded set) is
@@ -21,9 +21,12 @@ with the cluster count chosen by Euclidean silhouette.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,20 +79,12 @@ def _silhouette(pdf: pd.DataFrame) -> pd.DataFrame:
 # pass over the customers.
 
 
-_MODELS_TYPE = "array<struct<k:int,i:int,centers:array<array<double>>>>"
-
-
 def _centers_literal(centers: list[list[float]]) -> Column:
     """A small list of centres as one constant (parsed once, folded by the
     optimizer), so the plan stays small however many centres there are."""
     return F.from_json(F.lit(json.dumps(centers)), "array<array<double>>")
 
 
-def _models_literal(models: dict) -> Column:
-    payload = [{"k": k, "i": i, "centers": ctr} for (k, i), ctr in models.items()]
-    return F.from_json(F.lit(json.dumps(payload)), _MODELS_TYPE)
-
-
 def _distances(centers: Column) -> Column:
     """Squared distances of the row's z vector to each centre of an array."""
     return F.transform(centers, lambda c: sum(
@@ -107,99 +102,105 @@ def _nearest(centers: list[list[float]]) -> tuple[Column, Column]:
     return _argmin(_distances(_centers_literal(centers)))
 
 
-def _assign_all(models: dict) -> Column:
-    """For every model of ``models`` ((k, i) -> centres): the row's nearest
-    centre and squared distance, as an array of (k, i, c, d2) structs."""
-    def one(m: Column) -> Column:
-        idx, d2 = _argmin(_distances(m["centers"]))
-        return F.struct(m["k"].alias("k"), m["i"].alias("i"), idx.alias("c"), d2.alias("d2"))
-    return F.transform(_models_literal(models), one)
+def _points(batch: pa.RecordBatch) -> np.ndarray:
+    return np.stack([batch.column(f"z_{c}").to_numpy() for c in FEATURES], axis=1)
+
 
+def _squared(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return ((points[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
 
-def _seed_centers(features: DataFrame, models: list[tuple[int, int]], seed: int) -> dict:
+
+def _uniform(hashes: np.ndarray, draw: int) -> np.ndarray:
+    """A number in (0, 1) for each customer and draw, the same whatever the partitioning."""
+    x = hashes.astype(np.uint64) + np.uint64(draw * 0x9E3779B97F4A7C15 % 2 ** 64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(12)).astype(float) / 2 ** 52 + 2.0 ** -54
+
+
+def _seed_centers(features: DataFrame, models: list[tuple[int, int]], seed: int) -> dict[tuple[int, int], np.ndarray]:
     """k-means++ seeding for all models at once: each step draws, per model,
     one customer with probability proportional to its squared distance to
     the model's centres so far (weighted sampling: the largest u^(1/w),
     u a hash-derived uniform of the customer and the draw)."""
-    centers: dict[tuple[int, int], list[list[float]]] = {m: [] for m in models}
-    cols = [f"z_{c}" for c in FEATURES]
-    point = F.array(*[F.col(c) for c in cols])
+    centers = {m: np.empty((0, len(FEATURES))) for m in models}
     for step in range(max(k for k, _ in models)):
-        active = [m for m in models if len(centers[m]) < m[0]]
-        seeded = {m: centers[m] for m in active if centers[m]}
-        fresh = [m for m in active if not centers[m]]
-        parts = []
-        if seeded:
-            parts.append(F.transform(_assign_all(seeded), lambda a: F.struct(
-                a["k"].alias("k"), a["i"].alias("i"), a["d2"].alias("w"))))
-        if fresh:
-            parts.append(F.from_json(F.lit(json.dumps([{"k": k, "i": i, "w": 1.0} for k, i in fresh])),
-                                     "array<struct<k:int,i:int,w:double>>"))
-        weights = parts[0] if len(parts) == 1 else F.concat(*parts)
-        drawn = features.select("customer_id", point.alias("p"), F.explode(weights).alias("m"))
-        # A uniform in (0, 1) from a hash of the customer and the draw,
-        # reproducible whatever the partitioning.
-        draw = F.lit(seed * 1000 + step) * 100 + F.col("m.k") * 10 + F.col("m.i")
-        u = (F.pmod(F.xxhash64(draw, F.col("customer_id")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-        key = F.when(F.col("m.w") > 0, F.log(u) / F.col("m.w"))
-        rows = drawn.groupBy("m.k", "m.i").agg(F.max_by("p", key).alias("p")).collect()
-        for r in rows:
-            if r["p"] is not None:
-                centers[(r["k"], r["i"])].append(list(r["p"]))
+        active = {m: c for m, c in centers.items() if len(c) == step and m[0] > step}
+
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best: dict[tuple[int, int], tuple[float, list[float]]] = {}
+            for batch in batches:
+                points, hashes = _points(batch), batch.column("_hash").to_numpy()
+                for (k, i), known in active.items():
+                    weight = _squared(points, known).min(axis=1) if len(known) else np.ones(len(points))
+                    free = np.flatnonzero(weight > 0)
+                    if len(free):
+                        chance = np.log(_uniform(hashes[free], (seed * 1000 + step) * 1000 + k * 100 + i)) / weight[free]
+                        top = chance.argmax()
+                        best[k, i] = max(best.get((k, i), (-np.inf, [])), (chance[top], points[free[top]].tolist()))
+            yield pa.RecordBatch.from_pylist([{"k": k, "i": i, "chance": chance, "point": point}
+                                              for (k, i), (chance, point) in best.items()], _DRAWN)
+
+        drawn = features.mapInArrow(draw, "k int, i int, chance double, point array<double>")
+        for row in drawn.groupBy("k", "i").agg(F.max_by("point", "chance").alias("point")).collect():
+            centers[row.k, row.i] = np.vstack([centers[row.k, row.i], row.point])
     return centers
 
 
-def _lloyd(features: DataFrame, centers: dict, max_iter: int = 300, tol: float = 1e-4):
+_DRAWN = pa.schema([("k", pa.int32()), ("i", pa.int32()), ("chance", pa.float64()), ("point", pa.list_(pa.float64()))])
+_SUMMED = pa.schema([("k", pa.int32()), ("i", pa.int32()), ("c", pa.int32()), ("n", pa.int64()), ("cost", pa.float64()),
+                     *((f"z_{c}", pa.float64()) for c in FEATURES), ("far", pa.float64()), ("point", pa.list_(pa.float64()))])
+
+
+def _cluster_sums(features: DataFrame, models: dict[tuple[int, int], np.ndarray]) -> list:
+    """Per model and cluster: customers, summed squared distance, summed features, and the farthest customer."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, rows = _points(batch), []
+            for (k, i), centers in models.items():
+                distance = _squared(points, centers)
+                label, cost = distance.argmin(axis=1), distance.min(axis=1)
+                for c in np.unique(label):
+                    own = np.flatnonzero(label == c)
+                    far = own[cost[own].argmax()]
+                    rows.append({"k": k, "i": i, "c": int(c), "n": len(own), "cost": cost[own].sum(), "far": cost[far],
+                                 "point": points[far].tolist()}
+                                | {f"z_{f}": total for f, total in zip(FEATURES, points[own].sum(axis=0))})
+            yield pa.RecordBatch.from_pylist(rows, _SUMMED)
+
+    schema = "k int, i int, c int, n bigint, cost double, " + "".join(f"z_{c} double, " for c in FEATURES) \
+        + "far double, point array<double>"
+    return features.mapInArrow(add, schema).groupBy("k", "i", "c").agg(
+        *(F.sum(c).alias(c) for c in ("n", "cost", *(f"z_{c}" for c in FEATURES))),
+        F.max("far").alias("far"), F.max_by("point", "far").alias("point")).collect()
+
+
+def _lloyd(features: DataFrame, centers: dict[tuple[int, int], np.ndarray], tol: float = 1e-4) -> dict:
     """Lloyd iterations for all models together; one aggregation per step.
 
-    Returns {model: (centers, inertia, cluster sizes)} at convergence
-    (summed squared centre shift at most ``tol``) or after ``max_iter``
-    steps.
+    Returns {model: (inertia, centres)}.  A model has settled when none of its
+    clusters is empty and their means lie within ``tol`` of the centres
+    (summed squares; features have variance 1).  Every step lowers the inertia
+    of a model that has not, so all of them settle.
     """
-    cols = [f"z_{c}" for c in FEATURES]
-    current = {m: c for m, c in centers.items() if len(c) == m[0]}
-    done: dict = {}
-    for _ in range(max_iter):
-        live = {m: c for m, c in current.items() if m not in done}
-        if not live:
-            break
-        exploded = features.select(*cols, F.explode(_assign_all(live)).alias("a"))
-        stats = exploded.groupBy("a.k", "a.i", "a.c").agg(
-            *[F.avg(c).alias(c) for c in cols], F.count(F.lit(1)).alias("n"),
-            F.sum("a.d2").alias("d2")).collect()
-        new = {m: [list(p) for p in ctr] for m, ctr in live.items()}
-        sizes = {m: [0] * m[0] for m in live}
-        inertia = {m: 0.0 for m in live}
-        for r in stats:
-            m = (r["k"], r["i"])
-            new[m][r["c"]] = [r[c] for c in cols]
-            sizes[m][r["c"]] = r["n"]
-            inertia[m] += r["d2"]
-        for m, ctr in live.items():
-            # Converged when the summed squared centre shift is at most tol
-            # times the mean feature variance (1 after standardising).
-            shift = sum(sum((a - b) ** 2 for a, b in zip(p, q)) for p, q in zip(ctr, new[m]))
-            current[m] = new[m]
-            if shift <= tol:
-                done[m] = (new[m], inertia[m], sizes[m])
-    for m in current:
-        if m not in done:
-            done[m] = (current[m], None, None)
-    return done
-
-
-def _final_inertia(features: DataFrame, fitted: dict) -> dict:
-    """Inertia and cluster sizes of each model at its final centres, in one pass."""
-    cols = [f"z_{c}" for c in FEATURES]
-    models = {m: ctr for m, (ctr, _, _) in fitted.items()}
-    rows = features.select(*cols, F.explode(_assign_all(models)).alias("a")) \
-        .groupBy("a.k", "a.i", "a.c").agg(F.count(F.lit(1)).alias("n"), F.sum("a.d2").alias("d2")).collect()
-    out = {m: [0.0, [0] * m[0]] for m in fitted}
-    for r in rows:
-        m = (r["k"], r["i"])
-        out[m][0] += r["d2"]
-        out[m][1][r["c"]] = r["n"]
-    return {m: (fitted[m][0], v[0], v[1]) for m, v in out.items()}
+    live, settled = {m: c for m, c in centers.items() if len(c) == m[0]}, {}
+    while live:
+        sums: dict = {m: {} for m in live}
+        for row in _cluster_sums(features, live):
+            sums[row.k, row.i][row.c] = row
+        for model, found in sums.items():
+            means = np.array(live[model])
+            for c, row in found.items():
+                means[c] = [row[f"z_{f}"] / row.n for f in FEATURES]
+            empty = [c for c in range(model[0]) if c not in found]
+            farthest = sorted(found.values(), key=lambda row: -row.far)
+            for c, row in zip(empty, farthest):
+                means[c] = row.point
+            if not empty and ((means - live[model]) ** 2).sum() <= tol:
+                settled[model] = (sum(row.cost for row in found.values()), live.pop(model))
+            else:
+                live[model] = means
+    return settled
 
 
 class CentroidModel:
@@ -213,50 +214,35 @@ class CentroidModel:
         return features.withColumn("cluster", idx.cast("int"))
 
 
-def fit_candidates(features: DataFrame, n_init: int = N_INIT, seed: int = SEED):
+def fit_candidates(features: DataFrame, n_init: int = N_INIT, seed: int = SEED, sample: int = SILHOUETTE_SAMPLE):
     """Fit every candidate k; returns (evaluation DataFrame, {k: model}).
 
     Candidate k = 2..min(6, n - 1, distinct feature rows); fewer than 10
     customers give no candidate.  All k x n_init models are seeded and
     iterated together, one aggregation per step; the best initialisation
-    of each k by inertia is kept.
+    of each k by inertia is kept.  The silhouette is that of ``sample``
+    customers, or all if there are fewer.
     """
     spark = features.sparkSession
-    counts = features.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("z_recency", "z_frequency", "z_monetary").alias("distinct_rows"),
-    ).first()
-    n, distinct_rows = counts["n"], counts["distinct_rows"]
     schema = "k int, silhouette double, inertia double"
-    if n < MIN_CUSTOMERS:
+    features = features.select("customer_id", *[f"z_{c}" for c in FEATURES],
+                               F.xxhash64(F.lit(seed), "customer_id").alias("_hash")).persist()
+    n, distinct_rows = features.agg(F.count(F.lit(1)), F.count_distinct(*[f"z_{c}" for c in FEATURES])).first()
+    ks = range(2, min(K_MAX, n - 1, distinct_rows) + 1)
+    if n < MIN_CUSTOMERS or not ks:
+        features.unpersist()
         return spark.createDataFrame([], schema), {}
-    ks = list(range(2, min(K_MAX, n - 1, distinct_rows) + 1))
-    features = features.select("customer_id", *[f"z_{c}" for c in FEATURES]).persist()
-    grid = [(k, i) for k in ks for i in range(n_init)]
-    fitted = _final_inertia(features, _lloyd(features, _seed_centers(features, grid, seed)))
+    fitted = _lloyd(features, _seed_centers(features, [(k, i) for k in ks for i in range(n_init)], seed))
     models, inertia = {}, {}
     for k in ks:
-        options = [(fitted[(k, i)][1], i) for i in range(n_init) if (k, i) in fitted]
-        if not options:
-            continue
-        cost, i = min(options)
-        centers, _, sizes = fitted[(k, i)]
-        if sum(1 for size in sizes if size > 0) == k:
-            models[k], inertia[k] = CentroidModel(centers), float(cost)
-    if not models:
-        features.unpersist()
-        return spark.createDataFrame([], schema), {}
-    sample = features.withColumn("_h", F.xxhash64(F.lit(seed), "customer_id")) \
-        .orderBy("_h", "customer_id").limit(SILHOUETTE_SAMPLE).drop("_h")
-    labelled = None
-    for k, model in models.items():
-        part = model.transform(sample).select(
-            F.lit(k).alias("k"), "z_recency", "z_frequency", "z_monetary", "cluster")
-        labelled = part if labelled is None else labelled.unionByName(part)
-    sil = labelled.groupBy("k").applyInPandas(_silhouette, "k int, silhouette double")
-    inertia_df = spark.createDataFrame([(k, v) for k, v in inertia.items()], "k int, inertia double")
-    evaluation = sil.join(inertia_df, "k").select("k", "silhouette", "inertia").orderBy("k")
-    return evaluation, models
+        inertia[k], best = min((cost, i) for (size, i), (cost, _) in fitted.items() if size == k)
+        models[k] = CentroidModel(fitted[k, best][1].tolist())
+    some = features.orderBy("_hash", "customer_id").limit(sample)
+    labelled = reduce(DataFrame.unionByName, (model.transform(some).select(
+        F.lit(k).alias("k"), *[f"z_{c}" for c in FEATURES], "cluster") for k, model in models.items()))
+    scores = {row.k: row.silhouette for row in labelled.groupBy("k").applyInPandas(_silhouette, "k int, silhouette double").collect()}
+    features.unpersist()
+    return spark.createDataFrame([(k, scores[k], float(inertia[k])) for k in ks], schema), models
 
 
 def segment_evaluation(sales: DataFrame) -> DataFrame:
