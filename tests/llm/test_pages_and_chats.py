@@ -89,11 +89,31 @@ def test_reply_trees(spark):
     read = chat.format_branches(table).select("tree_id", "branch", chat.read_turns(F.col("formatted")).alias("turns")).collect()
     told = {(r.tree_id, r.branch): [(t.role, t.text) for t in r.turns] for r in read}
     assert told == {(1, 1): [("user", "q"), ("assistant", "good"), ("user", "more")],
-                    (1, 2): [("user", "q"), ("assistant", "bad")], (2, 1): [("", "")]}
-    assert chat.format_branches(table, per_tree=1).count() == 2
+                    (1, 2): [("user", "q"), ("assistant", "bad")], (2, 1): [("", "")], (3, 1): [("user", "x"), ("user", "y")]}
+    assert chat.format_branches(table, per_tree=1).count() == 3
     assert chat.format_branches(table.limit(0)).count() == 0
 
 
+def test_circles_begin_at_their_smallest_message(spark):
+    # Made up for the test: 4, 2 and 5 reply to each other, 1 and 7 reply to the circle; 9 replies to itself.
+    rows = [(1, 2, 4), (1, 4, 5), (1, 5, 2), (1, 1, 4), (1, 7, 1), (2, 9, 9)]
+    table = spark.createDataFrame([(*row, 0.0) for row in rows], "tree_id long, message_id long, parent_id long, score double")
+    found = {}
+    for r in sorted(chat.branches(table).collect(), key=lambda r: -r.up):
+        found.setdefault((r.tree_id, r.leaf), []).append(r.message_id)
+    assert found == {(1, 7): [2, 5, 4, 1, 7], (2, 9): [9]}
+
+
+def test_pages_without_an_id_are_archived(spark):
+    long = "<p>" + "x" * 200
+    pages = spark.createDataFrame([(None, "u", long), (5, "u", long), (None, "u", "short"), (None, "u", long + "y")],
+                                  "page_id long, url string, html string")
+    found = warc.read_bundles(warc.write_bundles(pages, fresh_folder(spark, "warc"))).collect()
+    assert sorted((str(r.page_id), r.payload_bytes, r.record_type, str(r.refers_to)) for r in found) == [
+        ("5", 203, "response", "None"), ("None", 5, "response", "None"), ("None", 203, "revisit", "5"),
+        ("None", 204, "response", "None")]
+
+
 def test_messages_without_a_tree_id_stay(spark):
     rows = [(None, 1, "user", "q"), (None, 2, "assistant", "a"), (1, 1, "user", "other")]  # made up for the test
     threads = chat.threads(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))

@@ -11,8 +11,8 @@ lists the parts of the formatted text that are answers, as start and length in c
 
 Defined results: null texts and roles are empty, null scores count 0.  A message whose parent is missing begins a tree.
 Messages without a tree id belong together like those of any other tree.
-Repeated message ids must be told apart by the caller.  Messages that reply to each other in a circle have no first message
-and are left out.  An empty table gives an empty result.
+Repeated message ids must be told apart by the caller.  Of messages that reply to each other in a circle, the one with the
+smallest id begins the tree.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -37,10 +37,15 @@ def branches(messages: DataFrame, per_tree: int | None = None) -> DataFrame:
     ``messages`` has ``tree_id``, ``message_id``, ``parent_id`` and ``score``.
     """
     # Within a struct, which is never null itself, missing tree ids meet in joins.
-    own = messages.select(F.struct("tree_id").alias("tree_id"), "message_id", "parent_id", F.coalesce("score", F.lit(0)).cast("double").alias("score"))
+    return _branches(messages.select(F.struct("tree_id").alias("tree_id"), "message_id", "parent_id",
+                                     F.coalesce("score", F.lit(0)).cast("double").alias("score")), per_tree)
+
+
+def _branches(own: DataFrame, per_tree: int | None) -> DataFrame:
     above = own.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
     jumps = own.join(above, ["tree_id", "parent_id"], "left").select(
-        "tree_id", "message_id", F.when(F.col("known"), F.col("parent_id")).alias("target")).checkpoint()
+        "tree_id", "message_id", F.when(F.col("known"), F.col("parent_id")).alias("target")).withColumn(
+        "lowest", F.col("target")).checkpoint()
     replied = jumps.select("tree_id", F.col("target").alias("message_id")).where("message_id is not null").distinct()
     path = jumps.join(replied, ["tree_id", "message_id"], "left_anti").select(
         "tree_id", F.col("message_id").alias("leaf"), "message_id", F.lit(0).cast("long").alias("up"))
@@ -51,10 +56,15 @@ def branches(messages: DataFrame, per_tree: int | None = None) -> DataFrame:
         more = path.join(jumps.where("target is not null"), ["tree_id", "message_id"]).select(
             "tree_id", "leaf", F.col("target").alias("message_id"), (F.col("up") + reach).alias("up"))
         path = path.union(more).checkpoint()
-        further = jumps.select("tree_id", F.col("message_id").alias("target"), F.col("target").alias("next"))
+        further = jumps.select("tree_id", F.col("message_id").alias("target"), F.col("target").alias("next"), F.col("lowest").alias("_lowest"))
         jumps = jumps.where("target is not null").join(further, ["tree_id", "target"]).select(
-            "tree_id", "message_id", F.col("next").alias("target")).checkpoint()
+            "tree_id", "message_id", F.col("next").alias("target"), F.least("lowest", "_lowest").alias("lowest")).checkpoint()
         reach *= 2
+    # Only circles still lead on.  A message that is the lowest of all above it stands above itself: its circle is cut there.
+    cuts = jumps.where("target is not null and lowest = message_id").select("tree_id", "message_id", F.lit(True).alias("_cut"))
+    if not cuts.isEmpty():
+        opened = own.join(cuts, ["tree_id", "message_id"], "left").withColumn("parent_id", F.when(F.col("_cut").isNull(), F.col("parent_id")))
+        return _branches(opened.drop("_cut"), per_tree)
     scored = path.join(own.drop("parent_id"), ["tree_id", "message_id"]).join(
         first, ["tree_id", "message_id"], "left")
     totals = scored.groupBy("tree_id", "leaf").agg(F.sum("score").alias("total"), F.max("is_first").alias("whole"))

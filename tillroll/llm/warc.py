@@ -11,7 +11,7 @@ Tasks write files of their own with unique names.  The index lists those of the
 it is used, so a repeated task leaves at most an unlisted file.
 
 Defined results: a null page has an empty payload; a null URL becomes ``about:blank``; characters that may not stand in a
-header are percent-encoded.  Rows that repeat an id and payload get equal records.  An empty table gives no bundles.
+header are percent-encoded; a null id stays null, and such pages are revisits of an equal page that has one.  Rows that repeat an id and payload get equal records.  An empty table gives no bundles.
 """
 
 from __future__ import annotations
@@ -45,13 +45,13 @@ RECORD = ("page_id bigint, url string, record_type string, refers_to bigint, pay
           "payload binary")
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str = DATE) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str = DATE) -> bytes:
     """One WARC record; a revisit keeps the HTTP header, with the payload's length, but not the payload."""
     http = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     revisit = refers_to is not None
     block = http if revisit else http + payload
-    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
              f"WARC-Date: {date}", f"WARC-Target-URI: {quote(url or 'about:blank', safe=':/?#[]@!$&()*+,;=%~' + chr(39))}",
              f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http; msgtype=response"]
     if revisit:
@@ -71,7 +71,7 @@ def parse(data: bytes) -> Iterator[dict]:
         at = start + int(fields["Content-Length"])
         http, _, payload = data[start:at].partition(b"\r\n\r\n")
         at += 4
-        number = lambda name: int(fields[name].removeprefix("<urn:page:").rstrip(">")) if name in fields else None
+        number = lambda name: int(x) if (x := fields.get(name, "").removeprefix("<urn:page:").rstrip(">")) else None
         stored = fields["WARC-Type"] == "response"
         size = int(re.search(rb"Content-Length: (\d+)", http)[1])
         yield {"page_id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
@@ -134,7 +134,7 @@ def write_bundles(pages: DataFrame, folder: str, key: str = "page_id", url: str
     shared = (rows.where(F.octet_length("payload") >= LEAST_SHARED).groupBy("digest")
               .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     known = rows.join(measured(shared), "digest", "left").select(
-        "page_id", "url", "payload", "digest", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
+        "page_id", "url", "payload", "digest", F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")).alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle = None
