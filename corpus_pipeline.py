@@ -27,8 +27,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts the documents into sequences of binary lengths."""
-    return packing.pack(docs, jobs.tokenizer_file(), jobs.END_TOKEN)
+    """Cuts the documents into sequences of binary lengths, each with its token ids."""
+    return packing.pack(docs, jobs.tokenizer_file(), jobs.END_TOKEN, with_ids=True)
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+import corpus_pipeline
 from tillroll.llm import mixing, packing, quality, simhash, tokens, training_order
 from tillroll.session import fresh_folder
 
@@ -247,6 +248,12 @@ def test_packing_is_a_partition_of_the_ids(documents, tokenizer):
         assert at == len(ids)
 
 
+def test_pipeline_stores_the_token_ids_of_every_sequence(spark, documents, tokenizer):
+    pieces = corpus_pipeline.packed_sequences(spark, documents, "").collect()
+    assert pieces and all(len(p.ids) == p.length for p in pieces)
+    assert all(zlib.crc32(np.array(p.ids, "<u4").tobytes()) == p.ids_crc32 for p in pieces)
+
+
 def test_training_order_round_trip(spark, documents, tokenizer):
     from tokenizers import Tokenizer
     encoder = Tokenizer.from_file(tokenizer)
