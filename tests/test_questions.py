@@ -132,3 +132,9 @@ def test_distinct_counts_over_any_range(spark):
             assert got[i] == (len(held), len({t for _, t in orders}), len(customers), sum(n > 1 for n in customers.values()))
         else:
             assert i not in got
+
+
+def test_question_texts_are_joined_where_they_are(spark, sf_small):
+    plan = jobs.resolve_entities(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Inner" in line and ("Join [_gram#" in line or "Join [question_id#" in line)]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
