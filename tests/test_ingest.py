@@ -216,3 +216,9 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "c.csv").write_text(",".join(columns[2:]) + "\n")
     with pytest.raises(ValueError, match="Missing required columns: line_id, transaction_id"):
         read_landed_lines(spark, str(tmp_path))
+
+
+def test_readers_of_accepted_lines_do_not_judge_files_again(spark):
+    lines = ops.accepted_lines(_frame(spark, [_line(), _line(line_id="L2")]))
+    assert lines.count() == 2
+    assert "Aggregate" not in lines._jdf.queryExecution().optimizedPlan().toString()
