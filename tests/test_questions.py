@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -138,3 +139,24 @@ def test_question_texts_are_joined_where_they_are(spark, sf_small):
     plan = jobs.resolve_entities(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Inner" in line and ("Join [_gram#" in line or "Join [question_id#" in line)]
     assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
+
+
+def test_lines_meet_filters_where_they_are(spark, sf_small):
+    sales = sales_detail(spark, sf_small)
+    sels = ops.kept_selections(ops.routed(_questions(spark, ["Sales trend", "Top products"], region="North")), sales)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = ops.lines_by_filter(sales, sels)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert "BroadcastHashJoin [_key#" in plan and "SortMergeJoin [_key#" not in plan
+
+
+def test_matched_lines_are_counted_where_they_are(spark, sf_small):
+    sales = sales_detail(spark, sf_small)
+    sels = ops.kept_selections(ops.routed(_questions(spark, ["Sales trend", "Top products"], region="North")), sales)
+    plan = ops.kpis_by_selection(sales, sels)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(customer_id#" in plan and "hashpartitioning(transaction_id#" in plan
+    assert not re.search(r"hashpartitioning\(filter_id#\d+, (customer|transaction)_id#", plan)
