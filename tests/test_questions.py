@@ -160,3 +160,14 @@ def test_matched_lines_are_counted_where_they_are(spark, sf_small):
     plan = ops.kpis_by_selection(sales, sels)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(customer_id#" in plan and "hashpartitioning(transaction_id#" in plan
     assert not re.search(r"hashpartitioning\(filter_id#\d+, (customer|transaction)_id#", plan)
+
+
+def test_month_changes_leave_lines_where_they_are(spark, sf_small):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = jobs.month_changes_by_question(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert "BroadcastHashJoin [_key#" in plan and "SortMergeJoin [_key#" not in plan
