@@ -10,7 +10,7 @@ from tests.oracle import assert_same
 from tillroll.operators import questions as ops
 from tillroll.operators.answers import answer_questions
 from tillroll.operators.products import product_growth
-from tillroll.operators.ranges import kpis_by_range
+from tillroll.operators.ranges import FIRST, LAST, kpis_by_range, stretch, stretches
 from tillroll.plans import question_jobs as jobs
 from tillroll.sources.sales_view import sales_detail
 from tillroll.sources.tables import QUESTIONS
@@ -113,12 +113,24 @@ def test_declining_products_are_answered_with_the_steepest_fall(spark, sf_small)
     assert answer.startswith(f"{name} fell most, by {-worst.growth_pct:.1f}%")
 
 
-def test_distinct_counts_over_any_range(spark):
+@pytest.mark.parametrize("far", [0, 9_000])
+def test_days_are_told_apart_only_where_a_range_begins_or_ends(spark, far):
+    ranges = [(FIRST, LAST), (-far, 5)] + [(n, n + 30) for n in range(100, 1000, 100)]
+    held = stretches(spark.createDataFrame([(b"f", *r) for r in ranges], "filter_id binary, first int, last int"))
+    days = spark.range(-10, 1100).select(F.col("id").cast("int").alias("day")).crossJoin(held)
+    numbers = [r[0] for r in days.orderBy("day").select(stretch(F.col("day"))).collect()]
+    cuts = {a for a, _ in ranges} | {b + 1 for _, b in ranges}
+    changes = {n - 10 for n in range(1, len(numbers)) if numbers[n] != numbers[n - 1]}
+    assert numbers == sorted(numbers) and changes == (set(range(-9, 1100)) if far else cuts & set(range(-9, 1100)))
+
+
+@pytest.mark.parametrize("starts", [(None, 0, 3, 9, 15), (None, *range(12))])
+def test_distinct_counts_over_any_range(spark, starts):
     # Orders and customers that return on several days, made up for this test.
     rng = random.Random(11)
     day = lambda n: dt.date(2025, 1, 1) + dt.timedelta(n)
     rows = [(b"f", f"c{rng.randrange(6)}", f"t{rng.randrange(25)}", day(rng.randrange(20)), 1.0, 0.5, 2) for _ in range(60)]
-    ranges = [(a, b) for a in (None, 0, 3, 9, 15) for b in (None, 2, 9, 16, 25)]
+    ranges = [(a, b) for a in starts for b in (None, 2, 9, 16, 25)]
     lines = spark.createDataFrame(rows, "filter_id binary, customer_id string, transaction_id string, date date, "
                                         "revenue double, profit double, quantity int")
     selections = spark.createDataFrame(
