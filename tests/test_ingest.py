@@ -222,3 +222,11 @@ def test_readers_of_accepted_lines_do_not_judge_files_again(spark):
     lines = ops.accepted_lines(_frame(spark, [_line(), _line(line_id="L2")]))
     assert lines.count() == 2
     assert "Aggregate" not in lines._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_landed_text_is_parsed_once(spark):
+    raw = _frame(spark, [_line(), _line(line_id="L2", revenue="1")])
+    lines = ops.settled_lines(raw)
+    for later in (ops.file_verdicts(raw, lines), ops.accepted_lines(raw, ops.file_verdicts(raw, lines), lines)):
+        assert "RLIKE" not in later._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.reason for r in ops.file_verdicts(raw, lines).collect()] == ["inconsistent_measure"]
