@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from tillroll.functions.columns import title_case
+from tillroll.functions.columns import clean_place, title_case
 from tillroll.operators import ingest as ops
 from tillroll.operators import profile as profile_ops
 from tillroll.operators import star as star_ops
@@ -230,3 +230,10 @@ def test_landed_text_is_parsed_once(spark):
     for later in (ops.file_verdicts(raw, lines), ops.accepted_lines(raw, ops.file_verdicts(raw, lines), lines)):
         assert "RLIKE" not in later._jdf.queryExecution().optimizedPlan().toString()
     assert [r.reason for r in ops.file_verdicts(raw, lines).collect()] == ["inconsistent_measure"]
+
+
+def test_clean_places_are_left_alone(spark):
+    places = {"North": "North", "Fresh Produce": "Fresh Produce", "North\n": "North", "Fresh  Produce": "Fresh Produce",
+              " north": "North", "NORTH": "North", "O'neil": "O'Neil", "A B": "A B", "\u00c9ast": "\u00c9ast", "": ""}
+    rows = spark.createDataFrame([(p,) for p in places], "place string").select("place", clean_place(F.col("place")).alias("clean"))
+    assert {r.place: r.clean for r in rows.collect()} == places
