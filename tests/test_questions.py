@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
+from tillroll.operators import answers as answer_ops
 from tillroll.operators import questions as ops
 from tillroll.operators.answers import answer_questions
 from tillroll.operators.products import product_growth
@@ -113,6 +114,23 @@ def test_declining_products_are_answered_with_the_steepest_fall(spark, sf_small)
     assert answer.startswith(f"{name} fell most, by {-worst.growth_pct:.1f}%")
 
 
+def test_answers_match_each_line_once_for_all_date_ranges(spark, sf_small, monkeypatch):
+    matched = []
+
+    def counted(sales, selections):
+        lines = ops.lines_by_filter(sales, selections)
+        matched.append(lines.count())
+        return lines
+
+    monkeypatch.setattr(answer_ops, "lines_by_filter", counted)
+    sales = sales_detail(spark, sf_small)
+    texts = ["Sales trend in 2024", *(f"Sales trend in Q{quarter} 2024" for quarter in range(1, 5))]
+    answers = answer_questions(_questions(spark, texts), sales).collect()
+    assert matched == [sales.where("year(date) = 2024").count()]
+    revenue = {a.question_id: a.revenue for a in answers}
+    assert len(revenue) == 5 and revenue["q0"] == sum(revenue[f"q{quarter}"] for quarter in range(1, 5))
+
+
 @pytest.mark.parametrize("far", [0, 9_000])
 def test_days_are_told_apart_only_where_a_range_begins_or_ends(spark, far):
     ranges = [(FIRST, LAST), (-far, 5)] + [(n, n + 30) for n in range(100, 1000, 100)]
