@@ -5,6 +5,7 @@ from tests.oracle import assert_same
 from tillroll.operators import cube, migration, planning, repair
 from tillroll.plans import ingest_jobs, product_jobs, sales_jobs
 from tillroll.sources.sales_view import sales_detail
+from tillroll.sources.tables import read_star
 
 CASES = [
     (sales_jobs.promotion_effect, planning.PROMOTION_EFFECT_SQL),
@@ -35,3 +36,17 @@ def test_latest_month_holds_the_current_segments(spark, sf_small):
     latest = moves.where(F.col("month") == moves.select(F.max("month")).scalar())
     found = {r.to_segment: r.n for r in latest.groupBy("to_segment").agg(F.sum("customers").alias("n")).collect()}
     assert found == {r.segment: r.customers for r in product_jobs.segment_counts(spark, sf_small).collect()}
+
+
+def test_repair_leaves_lines_where_they_are(spark, sf_small):
+    tables = read_star(spark, sf_small)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        lines = repair.judged_lines(tables["fact_sales"].withColumn("copies", F.lit(1)), tables)
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    for key in ("line_id", "transaction_id"):
+        assert f"BroadcastHashJoin [{key}#" in plan and f"SortMergeJoin [{key}#" not in plan

@@ -10,24 +10,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ingest import MEASURE_ABS_TOLERANCE, MEASURE_REL_TOLERANCE, derived_measures
+from tillroll.operators.ranges import handed_out
 from tillroll.operators.star import FACT_COLUMNS, FACT_KEYS, OUT_OF_RANGE, orphan_keys
 from tillroll.sources.publish import published, stored
 
 ORDER_HEADER = ["date_id", "customer_id", "location_id"]
 
 
-def judged_lines(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The distinct rows of ``fact`` with ``copies`` and ``reasons``, the broken rules in alphabetical order.
+def distinct_rows(fact: DataFrame) -> DataFrame:
+    return fact.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
-    Offending keys are found by aggregation first.  They are few in a usable table, and Spark then broadcasts them.
+
+def judged_lines(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The distinct rows of a fact table with ``copies`` and ``reasons``, the broken rules in alphabetical order.
+
+    Offending keys are found by aggregation first.  They are few in a usable table, and then sent to all
+    rows, which stay where they are.
     """
-    rows = fact.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    clashing = rows.where("line_id IS NOT NULL").groupBy("line_id").agg(F.count(F.lit(1)).alias("_n")) \
-        .where("_n > 1").select("line_id", F.lit(True).alias("_clash"))
+    clashing = handed_out(rows.where("line_id IS NOT NULL").groupBy("line_id").agg(F.count(F.lit(1)).alias("_n"))
+                          .where("_n > 1").select("line_id", F.lit(True).alias("_clash")))
     varied = " OR ".join(f"min({c}) <> max({c})" for c in ORDER_HEADER)
-    mixed = rows.where("transaction_id IS NOT NULL").groupBy("transaction_id").agg(F.expr(varied).alias("_mixed")).where("_mixed")
+    mixed = handed_out(rows.where("transaction_id IS NOT NULL").groupBy("transaction_id").agg(F.expr(varied).alias("_mixed")).where("_mixed"))
     marked = rows.join(clashing, "line_id", "left").join(mixed, "transaction_id", "left")
-    orphans = orphan_keys(rows, dims).where("key_value IS NOT NULL")
+    orphans = handed_out(orphan_keys(rows, dims).where("key_value IS NOT NULL"))
     for key in FACT_KEYS:
         lost = orphans.where(F.col("key_column") == key).select(F.col("key_value").alias(f"_{key}"))
         marked = marked.join(lost, F.col(key).cast("string") == F.col(f"_{key}"), "left")
@@ -51,9 +56,13 @@ def judged_lines(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_repaired(fact: DataFrame, dims: dict[str, DataFrame], target: str) -> DataFrame:
-    """Writes ``fact_sales`` (kept lines) and ``quarantine`` (the others) into the new folder ``target``; returns both as one."""
+    """Writes ``fact_sales`` (kept lines) and ``quarantine`` (the others) into the new folder ``target``; returns both as one.
+
+    The distinct rows are stored first, as several rules read them: each would otherwise shuffle the whole table again.
+    """
     spark = fact.sparkSession
-    with stored(judged_lines(fact, dims), "judged-lines") as rows, published(spark, target) as folder:
+    with stored(distinct_rows(fact), "distinct-lines") as distinct, published(spark, target) as folder:
+        rows = judged_lines(distinct, dims)
         rows.where(F.size("reasons") == 0).drop("reasons").write.parquet(f"{folder}/fact_sales")
         rows.where(F.size("reasons") > 0).write.parquet(f"{folder}/quarantine")
         schema = rows.schema
