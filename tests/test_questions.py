@@ -201,3 +201,8 @@ def test_month_changes_leave_lines_where_they_are(spark, sf_small):
     finally:
         spark.conf.set(setting, before)
     assert "BroadcastHashJoin [_key#" in plan and "SortMergeJoin [_key#" not in plan
+
+
+def test_states_are_compared_without_counting_customers(spark, sf_small):
+    plan = jobs.state_comparison(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(transaction_id#" in plan and "hashpartitioning(customer_id#" not in plan
