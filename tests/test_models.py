@@ -9,6 +9,7 @@ from tillroll.operators import segments as segment_ops
 from tillroll.operators import weekly as weekly_ops
 from tillroll.plans import product_jobs as jobs
 from tillroll.plans import report
+from tillroll.sources.sales_view import sales_detail
 
 
 def _daily_sales(spark, days, value, spikes=()):
@@ -213,3 +214,8 @@ def test_report_has_a_row_for_each_anomaly(spark, sf_small, monkeypatch):
     monkeypatch.setattr(report.forecast_ops, "demand_forecast", lambda weekly: forecast)
     rows = report.evaluation_report(spark, sf_small).where("section = 'anomalies'").collect()
     assert sorted((json.loads(r.content) for r in rows), key=lambda r: r["entity"]) == [r.asDict() for r in found.collect()]
+
+
+def test_customer_features_are_worked_out_once(spark, sf_small):
+    plan = segment_ops.customer_features(sales_detail(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
+    assert "Scan ExistingRDD" in plan and "Exchange" not in plan
