@@ -2,8 +2,10 @@ import datetime as dt
 import random
 import re
 from collections import Counter
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
@@ -11,7 +13,7 @@ from tillroll.operators import answers as answer_ops
 from tillroll.operators import questions as ops
 from tillroll.operators.answers import answer_questions
 from tillroll.operators.products import product_growth
-from tillroll.operators.ranges import FIRST, LAST, kpis_by_range, stretch, stretches
+from tillroll.operators.ranges import FIRST, LAST, kpis_by_range, stretch, stretches, within_ranges
 from tillroll.plans import question_jobs as jobs
 from tillroll.sources.sales_view import sales_detail
 from tillroll.sources.tables import QUESTIONS
@@ -203,6 +205,28 @@ def test_month_changes_leave_lines_where_they_are(spark, sf_small):
     assert "BroadcastHashJoin [_key#" in plan and "SortMergeJoin [_key#" not in plan
 
 
+def test_revenue_is_summed_by_month_where_no_range_splits_it(spark, sf_small):
+    sales = sales_detail(spark, sf_small)
+    date = dt.date
+    ranges = {"whole": (date(2024, 2, 1), date(2024, 3, 31)), "open": (None, None), "late": (date(2024, 5, 10), None),
+              "early": (None, date(2024, 7, 30)), "reversed": (date(2024, 9, 9), date(2024, 9, 8))}
+    asked = [_questions(spark, ["Sales trend"], region=region, start=start, end=end).withColumn("question_id", F.lit(f"{region} {name}"))
+             for region, names in {"North": ["whole", "open"], "South": ranges}.items() for name in names for start, end in [ranges[name]]]
+    sels = ops.kept_selections(ops.routed(reduce(DataFrame.unionAll, asked)), sales)
+    revenue = ops.revenue_by_filter(sales, sels, "region")
+    days = {region: {r.date for r in revenue.where(F.col("region") == region).collect()} for region in ("North", "South")}
+    assert all(day.day == 1 for day in days["North"])
+    assert {(day.year, day.month) for day in days["South"] if day.day > 1} == {(2024, 5), (2024, 7), (2024, 9)}
+    found = {r.question_id: r.revenue for r in within_ranges(revenue, sels).groupBy("sel_id").agg(F.sum("revenue").alias("revenue"))
+             .join(sels, "sel_id").collect()}
+    lines = sales.select("region", "date", "revenue").collect()
+    for question in [r.question_id for r in sels.collect()]:
+        region, name = question.split()
+        start, end = ranges[name]
+        held = [r.revenue for r in lines if r.region == region and (not start or r.date >= start) and (not end or r.date <= end)]
+        assert found.get(question) == (sum(held) if held else None)
+
+
 def test_states_are_compared_without_counting_customers(spark, sf_small):
     plan = jobs.state_comparison(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(transaction_id#" in plan and "hashpartitioning(customer_id#" not in plan
