@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tillroll.functions.columns import clean_place, title_case
+from tillroll.functions.ranks import exact_quantiles
 from tillroll.operators import ingest as ops
 from tillroll.operators import profile as profile_ops
 from tillroll.operators import star as star_ops
@@ -203,6 +204,24 @@ def test_run_writes_snapshot_audit_and_profile(spark, tmp_path):
     assert [x.name for x in tmp_path.iterdir()] == ["run"]
 
 
+def test_known_quartiles_are_not_worked_out_again(spark):
+    snapshot = spark.createDataFrame([(1.0, None), (2.0, None), (2.0, None), (3.0, None), (90.0, None), (None, None)], "a double, b double")
+    columns = ["a", "b"]
+    numeric = profile_ops.profile_numeric(snapshot, columns).localCheckpoint()
+    outliers = profile_ops.iqr_outliers(snapshot, columns, numeric)
+    assert "percentile_approx" not in outliers._jdf.queryExecution().optimizedPlan().toString()
+    assert outliers.collect() == profile_ops.iqr_outliers(snapshot, columns).collect()
+    assert [tuple(r) for r in outliers.collect()] == [("a", 0.5, 4.5, 1), ("b", None, None, 0)]
+
+
+def test_quantiles_count_values_once(spark):
+    values = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 2.0), ("a", None), ("b", 5.0), ("c", None)], "part string, x double")
+    found = exact_quantiles(values, "part", "x", [0.5])
+    assert {tuple(r) for r in found.collect()} == {("a", 3, 2.0), ("b", 1, 5.0)}
+    # The plan has two branches that need the histogram and its bounds, and nothing else reads the values.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 4
+
+
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     columns = list(REQUIRED_LINE_COLUMNS)
     swapped = [columns[1], columns[0], "revenue", *columns[2:]]
