segment_migration: leave customers where they are while they are scored

Symptom: The query shuffled several times what it reads, as a row per customer and month was moved for every join.
Evidence: It wrote 321 MB of shuffle data over 0.04 GB of input. The rows were joined with a list of months, with each month's latest day, and with a rank for nearly every amount spent.
Fix: Months without purchases are filled in after the running sums, and scores come from the first value of each score in a month. Only tables with one row per calendar month are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1558 -> 1471 s, shuffle 3.70 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.37 GB, longest task 35 -> 56 s, peak JVM execution memory of a task 336 -> 303 MB; at 6 GB of input CPU 6223 -> 5475 s, shuffle 21.09 -> 7.79 GB, spill 0.00 -> 0.64 GB, read 2.68 -> 2.24 GB, longest task 70 -> 100 s, peak JVM execution memory of a task 839 -> 940 MB; with hot keys, at 1 GB of input CPU 1535 -> 1306 s, shuffle 3.71 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.39 GB, longest task 28 -> 40 s, peak JVM execution memory of a task 336 -> 303 MB.

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import month_start
 from tillroll.functions.ranks import cumulative_counts
-from tillroll.operators.customers import SEGMENT_CASE_SQL, with_segment
+from tillroll.operators.customers import SEGMENT_CASE_SQL, score, with_segment
 from tillroll.session import checkpoint_root
 from tillroll.sources.sales_view import SALES_DETAIL_SQL
 
@@ -15,21 +15,37 @@ from tillroll.sources.sales_view import SALES_DETAIL_SQL
 def monthly_state(sales: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value of every customer at the end of every month since the first purchase.
 
-    Only what a month adds is aggregated from the lines; running sums over the months, which the calendar bounds, do the rest.
+    Only what a month adds is aggregated from the lines; running sums over a customer's months with purchases do the rest.
+    They hold for the months without any that follow, too, so these are filled in afterwards, where the customers are.
     """
     month = month_start(F.col("date")).alias("month")
     bought = sales.groupBy("customer_id", month).agg(F.sum("revenue").alias("_spent"), F.max("date").alias("_last"))
     orders = sales.groupBy("customer_id", "transaction_id").agg(F.min("date").alias("date")) \
         .groupBy("customer_id", month).agg(F.count("transaction_id").alias("_orders"))
     final = month_start(sales.select(F.max("date")).scalar())
-    spine = bought.groupBy("customer_id").agg(F.min("month").alias("_from")).select(
-        "customer_id", F.explode(F.sequence(F.col("_from"), final, F.expr("INTERVAL 1 MONTH"))).alias("month"))
     so_far = Window.partitionBy("customer_id").orderBy("month")
-    state = spine.join(bought, ["customer_id", "month"], "left").join(orders, ["customer_id", "month"], "left").select(
+    until = F.coalesce(F.add_months(F.lead("month").over(so_far), -1), final)
+    state = bought.where("month IS NOT NULL").join(orders, ["customer_id", "month"], "left").select(
         "customer_id", "month", F.sum(F.coalesce("_orders", F.lit(0))).over(so_far).alias("frequency"),
-        F.sum("_spent").over(so_far).alias("monetary"), F.max("_last").over(so_far).alias("_last"))
+        F.sum("_spent").over(so_far).alias("monetary"), F.max("_last").over(so_far).alias("_last"), until.alias("_until"))
+    state = state.withColumn("month", F.explode(F.sequence("month", "_until", F.expr("INTERVAL 1 MONTH")))).drop("_until")
     latest = state.groupBy("month").agg(F.max("_last").alias("_latest"))
-    return state.join(latest, "month").withColumn("recency", F.datediff(F.date_add("_latest", 1), "_last")).drop("_last", "_latest")
+    return state.join(F.broadcast(latest), "month").withColumn("recency", F.datediff(F.date_add("_latest", 1), "_last")).drop("_last", "_latest")
+
+
+def with_monthly_rank(customers: DataFrame, state: DataFrame, key: Column, rank: str) -> DataFrame:
+    """Adds ``rank``, the percentile rank that the lowest key with the customer's score has among the month's customers.
+
+    Ranks only serve to give scores, and scores rise with the key.  So a month needs no more than the first key of each
+    score, and customers stay where they are.  Those without a key are left out, though they count for the others' ranks.
+    """
+    counts = state.groupBy("month", key.alias("key")).agg(F.count(F.lit(1)).alias("_c"))
+    place = (F.col("before") + (F.col("_c") + 1) / F.lit(2.0)) / F.col("total")
+    ranks = cumulative_counts(counts, "key", "_c", ["month"]).where(F.col("key").isNotNull()).select("month", "key", place.alias("place"))
+    firsts = ranks.groupBy("month", score("place")).agg(F.min(F.struct("key", "place")).alias("first")) \
+        .groupBy("month").agg(F.collect_list("first").alias("_firsts"))
+    reached = F.array_max(F.filter("_firsts", lambda first: first["key"] <= key))
+    return customers.where(key.isNotNull()).join(F.broadcast(firsts), "month").withColumn(rank, reached["place"]).drop("_firsts")
 
 
 def segment_migration(sales: DataFrame) -> DataFrame:
@@ -38,10 +54,7 @@ def segment_migration(sales: DataFrame) -> DataFrame:
     state = monthly_state(sales).checkpoint()
     ranked = state
     for value, rank, sign in [("recency", "_pr", -1), ("frequency", "_pf", 1), ("monetary", "_pm", 1)]:
-        counts = state.groupBy("month", value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_key", sign * F.col(value))
-        place = (F.col("before") + (F.col("_c") + 1) / F.lit(2.0)) / F.col("total")
-        ranked = ranked.join(cumulative_counts(counts, "_key", "_c", ["month"]).select("month", value, place.alias(rank)),
-                             ["month", value])
+        ranked = with_monthly_rank(ranked, state, sign * F.col(value), rank)
     before = F.lag("segment").over(Window.partitionBy("customer_id").orderBy("month"))
     return with_segment(ranked).select("month", before.alias("from_segment"), F.col("segment").alias("to_segment")) \
         .groupBy("month", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
